@@ -17,7 +17,10 @@ from frayscope.plans.common import (
     PADDED_ISO_SQL,
     VALID_DATE_SQL,
 )
+from frayscope.sources.storage import output_dir
 from frayscope.sources.tables import EVENT_COLUMNS, read_events, read_registry
+from frayscope.sources.versioned import VersionedTable
+from frayscope.streaming.events import read_ingested
 
 _EVENT_COLUMNS_PADDED_SQL = ", ".join(
     f"{PADDED_ISO_SQL} AS iso" if c == "iso" else c for c in EVENT_COLUMNS
@@ -179,3 +182,44 @@ SELECT event_id_cnty, event_date, iso, updated_at FROM conflict_events WHERE NOT
 
 MONTHLY_INCIDENTS_QUERY_SQL = MONTHLY_INCIDENTS_SQL
 
+
+
+_INGESTED_COLUMNS_SQL = ", ".join(
+    (f"{PADDED_ISO_SQL} AS iso, substr(event_date, 1, 7) AS year_month" if c == "iso" else c) for c in EVENT_COLUMNS
+)
+
+# Validly dated rows with padded iso and year_month right after it.
+INGESTED_EVENTS_SQL = f"SELECT {_INGESTED_COLUMNS_SQL} FROM conflict_events WHERE {VALID_DATE_SQL}"
+
+
+def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean event table partitioned by iso and the quarantine of
+    undated rows, replacing earlier output; returns the clean table.
+
+    Partitioning by country lets later country slices prune whole folders.
+    """
+    events = read_events(spark, data_dir)
+    base = output_dir(spark, data_dir, "event_log")
+    ev.clean_events(events).write.mode("overwrite").partitionBy("iso").parquet(f"{base}/clean")
+    ev.quarantined_events(events).write.mode("overwrite").parquet(f"{base}/quarantine")
+    return read_ingested(spark, f"{base}/clean")
+
+
+INGEST_EVENT_LOG_SQL = INGESTED_EVENTS_SQL
+
+
+def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the event log into the stored table of latest versions (one
+    row per event id, the greatest updated_at winning) and return it.
+    Reapplying the same deliveries leaves the table unchanged."""
+    table = VersionedTable(spark, output_dir(spark, data_dir, "latest_events"))
+    events = read_events(spark, data_dir)
+    current = table.read()
+    merged = ev.latest_versions(events) if current is None else ev.merge_latest(current, events)
+    return table.read(table.write(merged))
+
+
+LATEST_EVENT_VERSIONS_SQL = """
+SELECT * FROM conflict_events
+QUALIFY row_number() OVER (PARTITION BY event_id_cnty ORDER BY updated_at DESC) = 1
+"""

@@ -62,3 +62,11 @@ def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name, job, sql):
     from tests.conftest import duck_for
 
     assert_same_rows(job(spark, odd_dir), sql, duck_for(odd_dir))
+
+
+def test_ingest_event_log_and_latest_versions(spark, data_dir, duck):
+    assert_same_rows(pe.ingest_event_log(spark, data_dir), pe.INGEST_EVENT_LOG_SQL, duck)
+    assert_same_rows(pe.ingest_event_log(spark, data_dir), pe.INGEST_EVENT_LOG_SQL, duck)
+    first = pe.latest_event_versions(spark, data_dir)
+    assert_same_rows(first, pe.LATEST_EVENT_VERSIONS_SQL, duck)
+    assert_same_rows(pe.latest_event_versions(spark, data_dir), pe.LATEST_EVENT_VERSIONS_SQL, duck)
