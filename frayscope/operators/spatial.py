@@ -23,8 +23,9 @@ Plan, all in DataFrame expressions (no Python on executors):
 4. Per (point, polygon) an odd number of crossings over all rings (outer
    ring and holes alike) and no edge contact means inside.
 
-Counting jobs aggregate events by point before joining back, so the shuffle
-carries one row per distinct point, never one per event.
+Counting jobs aggregate events by point first and carry the per-point count
+through the crossing aggregation, so the events are scanned once and the
+shuffles carry one row per distinct point, never one per event.
 """
 
 from __future__ import annotations
@@ -77,9 +78,14 @@ def point_regions(
     regions: DataFrame,
     band: float = DEFAULT_BAND,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """For distinct points (iso, x, y): one row per region strictly
-    containing the point, (iso, x, y, shape_id, shape_name)."""
+    containing the point, (iso, x, y, *carry, shape_id, shape_name).
+
+    ``carry`` columns must be determined by the point (such as a per-point
+    event count); they ride along in the grouping keys, so a count can be
+    summed without joining back to the events."""
     edges = _sized_for_broadcast(region_edges(regions, band), broadcast_rows)
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn(
         "band", F.floor(F.col("y") / F.lit(band))
@@ -95,11 +101,12 @@ def point_regions(
     )
     straddles = (y1 > py) != (y2 > py)
     crosses = straddles & F.when(y2 > y1, cross > 0).otherwise(cross < 0)
-    per_polygon = j.groupBy("iso", "x", "y", "shape_id", "shape_name", "poly").agg(
+    keys = ["iso", "x", "y", *carry, "shape_id", "shape_name"]
+    per_polygon = j.groupBy(*keys, "poly").agg(
         F.sum(crosses.cast("int")).alias("crossings"), F.max(on_edge).alias("touches")
     )
     inside = per_polygon.where((F.col("crossings") % 2 == 1) & ~F.col("touches"))
-    return inside.select("iso", "x", "y", "shape_id", "shape_name").distinct()
+    return inside.select(*keys).distinct()
 
 
 def event_point_keys(events: DataFrame) -> DataFrame:
@@ -128,19 +135,31 @@ def _points_by_name(keyed_counts: DataFrame, regions: DataFrame, band: float) ->
     return matches.select("iso", "x", "y", "shape_name").distinct()
 
 
-def region_counts(events: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """(iso, shape_name, incident_count) over validly dated events; events
-    in no region drop out. Events are counted per point before the join."""
-    keyed = event_point_keys(events.where(is_valid_event_date("event_date")))
-    per_point = keyed.groupBy("iso", "x", "y").agg(F.count(F.lit(1)).alias("n"))
-    names = _points_by_name(per_point, regions, band)
+def _named_counts(per_point: DataFrame, regions: DataFrame, band: float) -> DataFrame:
+    """(iso, shape_name, incident_count) from per-point counts ``n``: each
+    point counts once per region name containing it."""
+    matches = point_regions(per_point, regions, band, carry=("n",))
     return (
-        per_point.join(names, ["iso", "x", "y"])
+        matches.select("iso", "x", "y", "n", "shape_name")
+        .distinct()
         .groupBy("iso", "shape_name")
         .agg(F.sum("n").cast("long").alias("incident_count"))
     )
 
 
+def region_counts(events: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+    """(iso, shape_name, incident_count) over validly dated events; events
+    in no region drop out. Events are counted per point first (map-side),
+    and the counts ride through the point-in-polygon join: one scan."""
+    keyed = event_point_keys(events.where(is_valid_event_date("event_date")))
+    per_point = (
+        keyed.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .groupBy("iso", "x", "y")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return _named_counts(per_point, regions, band)
+
+
 def region_monthly_counts(events: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     """(iso, shape_name, year_month, incident_count) over validly dated events."""
     keyed = event_point_keys(events.where(is_valid_event_date("event_date"))).withColumn(
@@ -174,15 +193,23 @@ def outside_counts(events: DataFrame, regions: DataFrame, band: float = DEFAULT_
     """Per padded iso: rows without coordinates and rows whose point lies in
     no region of the country. All rows count, repeats included."""
     keyed = event_point_keys(events)
-    per_point = keyed.groupBy("iso", "x", "y").agg(F.count(F.lit(1)).alias("n"))
-    placed = point_regions(distinct_points(per_point), regions, band).select("iso", "x", "y").distinct()
-    flagged = per_point.join(placed.withColumn("_placed", F.lit(True)), ["iso", "x", "y"], "left")
     missing = F.col("x").isNull() | F.col("y").isNull()
-    return flagged.groupBy("iso").agg(
-        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).cast("long").alias("no_coordinates"),
-        F.coalesce(F.sum(F.when(~missing & F.col("_placed").isNull(), F.col("n"))), F.lit(0))
-        .cast("long")
-        .alias("outside"),
+    per_point = keyed.groupBy("iso", "x", "y").agg(F.count(F.lit(1)).alias("n"))
+    placed = (
+        point_regions(per_point.where(~missing), regions, band, carry=("n",))
+        .select("iso", "x", "y", "n")
+        .distinct()
+        .groupBy("iso")
+        .agg(F.sum("n").alias("_placed"))
+    )
+    totals = per_point.groupBy("iso").agg(
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("no_coordinates"),
+        F.coalesce(F.sum(F.when(~missing, F.col("n"))), F.lit(0)).alias("_located"),
+    )
+    return totals.join(placed, "iso", "left").select(
+        "iso",
+        F.col("no_coordinates").cast("long").alias("no_coordinates"),
+        (F.col("_located") - F.coalesce("_placed", F.lit(0))).cast("long").alias("outside"),
     )
 
 
@@ -198,10 +225,9 @@ def approx_region_counts(events: DataFrame, regions: DataFrame, cell: float = 0.
         ((F.floor(F.col("longitude") / cell) + 0.5) * cell).alias("x"),
         ((F.floor(F.col("latitude") / cell) + 0.5) * cell).alias("y"),
     )
-    per_cell = snapped.groupBy("iso", "x", "y").agg(F.count(F.lit(1)).alias("n"))
-    names = _points_by_name(per_cell, regions, band)
-    return (
-        per_cell.join(names, ["iso", "x", "y"])
-        .groupBy("iso", "shape_name")
-        .agg(F.sum("n").cast("long").alias("incident_count"))
+    per_cell = (
+        snapped.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+        .groupBy("iso", "x", "y")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    return _named_counts(per_cell, regions, band)
