@@ -73,6 +73,9 @@ class ForestParams:
     max_depth: int = 10
     feature_subset: str = "all"
     seed: int = 42
+    # Memory for node statistics per pass: more nodes split per pass means
+    # fewer passes over the data; the fitted trees do not change.
+    max_memory_mb: int = 1024
 
 
 def _key_hash(seed: int = SPLIT_SEED) -> Column:
@@ -195,6 +198,7 @@ def _forest(params: ForestParams) -> RandomForestRegressor:
         maxDepth=params.max_depth,
         featureSubsetStrategy=params.feature_subset,
         seed=params.seed,
+        maxMemoryInMB=params.max_memory_mb,
     )
 
 
