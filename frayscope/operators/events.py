@@ -121,6 +121,24 @@ def monthly_incidents(events: DataFrame) -> DataFrame:
     )
 
 
+def monthly_fatalities(events: DataFrame) -> DataFrame:
+    """(year_month, iso, events, fatalities, fatalities_reported) over the
+    latest version of each event id: revisions replace earlier versions and
+    exact repeats collapse, so each event counts once, in the month of its
+    latest date. ``fatalities`` sums the reported values (0 when none)."""
+    latest = latest_versions(events.select("event_id_cnty", "updated_at", "event_date", "iso", "fatalities"))
+    return (
+        clean_events(latest)
+        .groupBy("iso", "year_month")
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.coalesce(F.sum("fatalities"), F.lit(0)).cast("long").alias("fatalities"),
+            F.count("fatalities").alias("fatalities_reported"),
+        )
+        .select("year_month", "iso", "events", "fatalities", "fatalities_reported")
+    )
+
+
 def distinct_admin2(events: DataFrame) -> DataFrame:
     """Distinct (padded iso, admin2); null is a value, names compare exactly."""
     return events.select(pad_iso("iso").alias("iso"), "admin2").distinct()
@@ -189,14 +207,20 @@ def union_batches(batches: list[DataFrame], require_rows: bool = True) -> DataFr
     return result
 
 
-def select_covered(events: DataFrame, grid: DataFrame) -> DataFrame:
-    """Events whose (padded iso, year as text) is a pair of the coverage grid.
+def select_covered(events: DataFrame, long_rows: DataFrame) -> DataFrame:
+    """Events whose (padded iso, year as text) is a pair of the coverage
+    grid of the mapped indicator rows.
 
-    The grid is (countries x indicator years): bounded by the registry size
-    times the number of years, so it is broadcast for the semi-join.
+    The grid is every covered country times every covered year, so a pair is
+    in it exactly when the country is covered and the year is covered: two
+    semi-joins against small distinct sets (countries, years), both
+    broadcast, and the grid itself is never built.
     """
+    from frayscope.functions import period_year
+
     padded = with_padded_iso(events)
-    keyed = padded.withColumn("_year", F.col("year").cast("string"))
-    g = F.broadcast(grid.select(F.col("iso").alias("_giso"), F.col("year").alias("_gyear")))
-    cond = (keyed["iso"] == g["_giso"]) & (keyed["_year"] == g["_gyear"])
-    return keyed.join(g, cond, "left_semi").select(*EVENT_COLUMNS)
+    isos = F.broadcast(long_rows.select(F.col("iso").alias("_giso")).distinct())
+    years = F.broadcast(long_rows.select(period_year("TIME_PERIOD").alias("_gyear")).distinct())
+    by_country = padded.join(isos, padded["iso"] == isos["_giso"], "left_semi")
+    by_year = by_country.join(years, F.col("year").cast("string") == years["_gyear"], "left_semi")
+    return by_year.select(*EVENT_COLUMNS)

@@ -51,15 +51,24 @@ def period_years(indicators: DataFrame) -> DataFrame:
     return indicators.select("TIME_PERIOD").distinct().withColumn("year", period_year("TIME_PERIOD"))
 
 
+def indicator_years(long_rows: DataFrame) -> list[str]:
+    """Sorted distinct years of the indicator periods (a few dozen values)."""
+    years = long_rows.select(period_year("TIME_PERIOD").alias("year")).distinct().collect()
+    return sorted(r[0] for r in years if r[0] is not None)
+
+
 def coverage_grid(long_rows: DataFrame) -> DataFrame:
     """Every mapped country paired with every year of the mapped rows.
 
-    Both sides are small distinct sets (countries, years) so the cross
-    product is bounded by their sizes, independent of the row count.
+    The years are a short list taken once; each distinct country row is
+    expanded over it, so the grid costs one pass over the distinct countries
+    and no join.
     """
+    years = indicator_years(long_rows)
     isos = long_rows.select("iso").distinct()
-    years = long_rows.select(period_year("TIME_PERIOD").alias("year")).distinct()
-    return isos.crossJoin(F.broadcast(years))
+    if not years:
+        return isos.select("iso", F.lit(None).cast("string").alias("year")).limit(0)
+    return isos.select("iso", F.explode(F.array(*[F.lit(y) for y in years])).alias("year"))
 
 
 def measure_names(long_rows: DataFrame) -> list[tuple[str, str]]:

@@ -47,6 +47,30 @@ def build_panel(events: DataFrame, indicators: DataFrame, registry: DataFrame, m
     )
 
 
+def with_lagged_features(panel: DataFrame, wide: DataFrame, lags: tuple[int, ...] = (1,)) -> DataFrame:
+    """The panel with every feature also taken from ``k`` calendar months
+    earlier, as ``<feature>_lag<k>``, so a model can forecast a month from
+    the indicators before it.
+
+    The earlier month is computed from ``year_month`` and matched in the
+    wide indicator table by an equi-join on (iso, month), so a month without
+    events still supplies its indicators and no window runs over a country.
+    """
+    features = [c for c in wide.columns if c not in ("iso", "year_month")]
+    out = panel
+    for k in lags:
+        shifted = wide.select(
+            F.col("iso").alias("_lag_iso"),
+            F.col("year_month").alias("_lag_month"),
+            *[F.col(f"`{f}`").alias(f"{f}_lag{k}") for f in features],
+        )
+        month = F.try_to_date(F.col("year_month"), "yyyy-MM")
+        out = out.withColumn("_month_before", F.date_format(F.add_months(month, -k), "yyyy-MM"))
+        cond = (out["iso"] == shifted["_lag_iso"]) & (out["_month_before"] == shifted["_lag_month"])
+        out = out.join(shifted, cond, "left").drop("_lag_iso", "_lag_month", "_month_before")
+    return out
+
+
 def filter_panel(panel: DataFrame, iso: str, start: str, end: str) -> DataFrame:
     """Panel rows of one country in the inclusive text range [start, end]."""
     return panel.where((F.col("iso") == iso) & F.col("year_month").between(start, end))

@@ -1,0 +1,25 @@
+"""Checked broadcasts for tables derived from the data.
+
+A table whose size grows with the input is broadcast only after counting it:
+below ``max_rows`` it is broadcast to every task (the large side then streams
+through without a shuffle); above, it is left to a shuffle join, where
+adaptive execution splits skewed partitions. The table is persisted for the
+count so it is computed once either way.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a derived table is broadcast.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df

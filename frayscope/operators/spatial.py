@@ -34,11 +34,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frayscope.functions import is_valid_event_date, pad_iso
+from frayscope.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # Latitude band height in degrees for the edge join.
 DEFAULT_BAND = 0.1
-# Largest edge table broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def region_edges(regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
@@ -68,11 +67,6 @@ def region_edges(regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
 
 
-def _sized_for_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint only after counting that ``df`` is small enough."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def point_regions(
     points: DataFrame,
     regions: DataFrame,
@@ -86,7 +80,7 @@ def point_regions(
     ``carry`` columns must be determined by the point (such as a per-point
     event count); they ride along in the grouping keys, so a count can be
     summed without joining back to the events."""
-    edges = _sized_for_broadcast(region_edges(regions, band), broadcast_rows)
+    edges = broadcast_if_small(region_edges(regions, band), broadcast_rows)
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn(
         "band", F.floor(F.col("y") / F.lit(band))
     )
@@ -122,9 +116,11 @@ def distinct_points(keyed: DataFrame) -> DataFrame:
 
 def assign_regions(events: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     """Left spatial join: each event row (repeats kept) once per region that
-    contains its point, or once with null shape_id and shape_name."""
+    contains its point, or once with null shape_id and shape_name. The
+    point-to-region matches are broadcast when a count shows them small;
+    otherwise the join shuffles and adaptive execution splits a hot point."""
     keyed = event_point_keys(events)
-    matches = point_regions(distinct_points(keyed), regions, band)
+    matches = broadcast_if_small(point_regions(distinct_points(keyed), regions, band))
     joined = keyed.join(matches, ["iso", "x", "y"], "left")
     return joined.select("event_id_cnty", "updated_at", "iso", "shape_id", "shape_name")
 

@@ -223,3 +223,17 @@ LATEST_EVENT_VERSIONS_SQL = """
 SELECT * FROM conflict_events
 QUALIFY row_number() OVER (PARTITION BY event_id_cnty ORDER BY updated_at DESC) = 1
 """
+
+
+def monthly_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events and reported fatalities per country and month, each event
+    counted once in its latest version."""
+    return ev.monthly_fatalities(read_events(spark, data_dir))
+
+
+MONTHLY_FATALITIES_SQL = f"""
+WITH latest AS ({LATEST_EVENT_VERSIONS_SQL})
+SELECT substr(event_date, 1, 7) AS year_month, {PADDED_ISO_SQL} AS iso, count(*) AS events,
+       CAST(coalesce(sum(fatalities), 0) AS BIGINT) AS fatalities, count(fatalities) AS fatalities_reported
+FROM latest WHERE {VALID_DATE_SQL} GROUP BY 1, 2
+"""

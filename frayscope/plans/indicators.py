@@ -138,8 +138,8 @@ CROSS JOIN (SELECT DISTINCT split_part(TIME_PERIOD, '-', 1) AS year FROM ({MAPPE
 
 def select_covered_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose country and year are in the indicator coverage grid."""
-    grid = ind.coverage_grid(ind.mapped_rows(read_indicators(spark, data_dir), read_registry(spark, data_dir)))
-    return ev.select_covered(read_events(spark, data_dir), grid)
+    rows = ind.mapped_rows(read_indicators(spark, data_dir), read_registry(spark, data_dir))
+    return ev.select_covered(read_events(spark, data_dir), rows)
 
 
 _EVENT_COLUMNS_PADDED_SQL = ", ".join(f"{PADDED_ISO_SQL} AS iso" if c == "iso" else c for c in EVENT_COLUMNS)

@@ -195,3 +195,21 @@ def incremental_panel_refresh(spark: SparkSession, data_dir: str, cutoff: str =
 
 
 INCREMENTAL_PANEL_REFRESH_SQL = PANEL_SQL
+
+
+def lagged_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel with each feature of the previous calendar month beside it."""
+    events = read_events(spark, data_dir)
+    rows = ind.mapped_rows(read_indicators(spark, data_dir), read_registry(spark, data_dir))
+    wide = ind.pivot_smallest(rows, ind.feature_columns(rows))
+    panel = pn.order_panel_columns(pn.join_panel(ev.monthly_incidents(events), wide))
+    return pn.with_lagged_features(panel, wide, (1,))
+
+
+LAGGED_PANEL_FEATURES_SQL = f"""
+WITH p AS ({PANEL_SQL}),
+w AS ({CLEAN_INDICATORS_SQL})
+SELECT p.*, COLUMNS(l.* EXCLUDE (iso, year_month)) AS "\\0_lag1"
+FROM p LEFT JOIN w l
+  ON l.iso = p.iso AND l.year_month = strftime(strptime(p.year_month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
+"""

@@ -70,3 +70,8 @@ def test_ingest_event_log_and_latest_versions(spark, data_dir, duck):
     first = pe.latest_event_versions(spark, data_dir)
     assert_same_rows(first, pe.LATEST_EVENT_VERSIONS_SQL, duck)
     assert_same_rows(pe.latest_event_versions(spark, data_dir), pe.LATEST_EVENT_VERSIONS_SQL, duck)
+
+
+def test_added_domain_jobs(spark, data_dir, duck):
+    assert_same_rows(pe.monthly_fatalities(spark, data_dir), pe.MONTHLY_FATALITIES_SQL, duck)
+    assert_same_rows(pp.lagged_panel_features(spark, data_dir), pp.LAGGED_PANEL_FEATURES_SQL, duck)
