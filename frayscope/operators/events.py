@@ -9,8 +9,6 @@ shuffle instead of being collected into one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -201,7 +199,12 @@ def union_batches(batches: list[DataFrame], require_rows: bool = True) -> DataFr
     if not usable:
         raise ValueError("no event batch has columns to concatenate")
     first = usable[0].columns
-    result = reduce(lambda a, b: a.unionByName(b.select(*first)), usable[1:], usable[0])
+    level = [b.select(*first) for b in usable]
+    # Pairwise rounds keep the plan balanced: each round analyses every
+    # batch once, so many batches cost n log n analysis instead of n squared.
+    while len(level) > 1:
+        level = [level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i] for i in range(0, len(level), 2)]
+    result = level[0]
     if require_rows and result.isEmpty():
         raise ValueError("no event batch has rows")
     return result
