@@ -321,6 +321,11 @@ def metadata_frame(spark: SparkSession, fitted: FittedModel, r2_test: float | No
 def save_model(fitted: FittedModel, metadata: DataFrame, location: str) -> DataFrame:
     """Write the pipeline and its metadata row under ``location``, replacing
     earlier contents; returns the metadata read back from storage."""
+    spark = metadata.sparkSession
+    # One row: taken before anything under ``location`` is replaced, since it
+    # may have been read from there.
+    row = metadata.select(*METADATA_SCHEMA.fieldNames()).collect()
+    metadata = spark.createDataFrame(row, METADATA_SCHEMA)
     fitted.model.write().overwrite().save(f"{location}/pipeline")
     prep = {
         "features": fitted.prep.features,
@@ -331,7 +336,7 @@ def save_model(fitted: FittedModel, metadata: DataFrame, location: str) -> DataF
     }
     with_prep = metadata.withColumn("preparation", F.lit(json.dumps(prep)))
     with_prep.coalesce(1).write.mode("overwrite").parquet(f"{location}/metadata")
-    return read_metadata(metadata.sparkSession, location)
+    return read_metadata(spark, location)
 
 
 def read_metadata(spark: SparkSession, location: str) -> DataFrame:
