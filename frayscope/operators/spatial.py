@@ -15,7 +15,9 @@ Plan, all in DataFrame expressions (no Python on executors):
 2. Events are reduced to *distinct* points per country first. Repeated and
    centroid-coded events collapse here, map-side, so a country or a single
    coordinate holding a third of all rows costs no more than one point.
-3. Points join the edges of their country and band. A horizontal ray from
+3. Points join the edges of their country and band whose polygon's bounding
+   box strictly contains them (a point on or outside the box cannot be
+   strictly inside). A horizontal ray from
    the point crosses an edge when the edge straddles the point's latitude
    (half-open rule) and the cross product has the edge direction's sign;
    the cross product also finds points exactly on an edge. No division, so
@@ -41,22 +43,33 @@ DEFAULT_BAND = 0.1
 
 
 def region_edges(regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """(iso, shape_id, shape_name, poly, band, x1, y1, x2, y2): every edge
-    of every ring, once per latitude band it touches. Rings that are not
-    closed are closed."""
+    """(iso, shape_id, shape_name, poly, pxmin, pxmax, pymin, pymax, band,
+    x1, y1, x2, y2): every edge of every ring with its polygon's bounding
+    box, once per latitude band it touches. Rings that are not closed are
+    closed."""
     polys = regions.select("iso", "shape_id", "shape_name", F.posexplode("polygons").alias("poly", "rings"))
-    rings = polys.select("iso", "shape_id", "shape_name", "poly", F.explode("rings").alias("ring"))
+    outer = F.col("rings")[0]
+    polys = polys.select(
+        "*",
+        F.array_min(F.transform(outer, lambda v: v[0])).alias("pxmin"),
+        F.array_max(F.transform(outer, lambda v: v[0])).alias("pxmax"),
+        F.array_min(F.transform(outer, lambda v: v[1])).alias("pymin"),
+        F.array_max(F.transform(outer, lambda v: v[1])).alias("pymax"),
+    )
+    box = ["pxmin", "pxmax", "pymin", "pymax"]
+    rings = polys.select("iso", "shape_id", "shape_name", "poly", *box, F.explode("rings").alias("ring"))
     closed = F.when(
         F.col("ring")[0] != F.element_at("ring", -1), F.concat("ring", F.array(F.col("ring")[0]))
     ).otherwise(F.col("ring"))
-    rings = rings.select("iso", "shape_id", "shape_name", "poly", closed.alias("ring")).where(F.size("ring") >= 2)
+    rings = rings.select("iso", "shape_id", "shape_name", "poly", *box, closed.alias("ring")).where(F.size("ring") >= 2)
     n = F.size("ring")
     pairs = F.arrays_zip(F.slice("ring", 1, n - 1).alias("a"), F.slice("ring", 2, n - 1).alias("b"))
-    edges = rings.select("iso", "shape_id", "shape_name", "poly", F.explode(pairs).alias("e")).select(
+    edges = rings.select("iso", "shape_id", "shape_name", "poly", *box, F.explode(pairs).alias("e")).select(
         "iso",
         "shape_id",
         "shape_name",
         "poly",
+        *box,
         F.col("e.a")[0].alias("x1"),
         F.col("e.a")[1].alias("y1"),
         F.col("e.b")[0].alias("x2"),
@@ -84,8 +97,11 @@ def point_regions(
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn(
         "band", F.floor(F.col("y") / F.lit(band))
     )
-    j = pts.join(edges, ["iso", "band"])
     px, py = F.col("x"), F.col("y")
+    # Only polygons whose bounding box strictly contains the point can
+    # contain it; the others are skipped in the join itself.
+    in_box = (px > F.col("pxmin")) & (px < F.col("pxmax")) & (py > F.col("pymin")) & (py < F.col("pymax"))
+    j = pts.join(edges, ["iso", "band"]).where(in_box)
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     cross = (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1)
     on_edge = (
