@@ -28,10 +28,16 @@ def with_numeric_iso(df: DataFrame, registry: DataFrame, area_col: str = "REF_AR
     return joined.drop("_area_code", "_alpha_3")
 
 
+def registry_names(registry: DataFrame) -> DataFrame:
+    """(numeric, name): one name per numeric code, the smallest if the
+    registry lists a code twice, so lookups never duplicate rows."""
+    return registry.groupBy("numeric").agg(F.min("name").alias("name"))
+
+
 def with_country_name(df: DataFrame, registry: DataFrame, iso_col: str = "iso") -> DataFrame:
     """Append ``name``, the registry name of a numeric code (null if none)."""
     names = F.broadcast(
-        registry.select(F.col("numeric").alias("_numeric"), F.col("name").alias("_name"))
+        registry_names(registry).select(F.col("numeric").alias("_numeric"), F.col("name").alias("_name"))
     )
     joined = df.join(names, df[iso_col] == names["_numeric"], "left")
     return joined.withColumn("name", F.col("_name")).drop("_numeric", "_name")

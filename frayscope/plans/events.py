@@ -126,7 +126,7 @@ def with_country_name(spark: SparkSession, data_dir: str) -> DataFrame:
 WITH_COUNTRY_NAME_SQL = f"""
 SELECT e.iso, r.name
 FROM (SELECT DISTINCT {PADDED_ISO_SQL} AS iso FROM conflict_events) e
-LEFT JOIN country_registry r ON r.numeric = e.iso
+LEFT JOIN (SELECT numeric, min(name) AS name FROM country_registry GROUP BY numeric) r ON r.numeric = e.iso
 """
 
 
@@ -196,11 +196,14 @@ def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean event table partitioned by iso and the quarantine of
     undated rows, replacing earlier output; returns the clean table.
 
-    Partitioning by country lets later country slices prune whole folders.
+    Partitioning by country lets later country slices prune whole folders;
+    rows are first shuffled by country and a hash spread, so each country's
+    folder gets a few large files and a country holding most rows is still
+    written by many tasks.
     """
     events = read_events(spark, data_dir)
     base = output_dir(spark, data_dir, "event_log")
-    ev.clean_events(events).write.mode("overwrite").partitionBy("iso").parquet(f"{base}/clean")
+    ev.layout_by_country(ev.clean_events(events)).write.mode("overwrite").partitionBy("iso").parquet(f"{base}/clean")
     ev.quarantined_events(events).write.mode("overwrite").parquet(f"{base}/quarantine")
     return read_ingested(spark, f"{base}/clean")
 
