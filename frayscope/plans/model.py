@@ -208,3 +208,20 @@ def actual_vs_predicted(
     fitted, _, _ = stored_model(spark, data_dir)
     panel_slice = pn.filter_panel(stored_panel(spark, data_dir), iso, start, end)
     return pn.melt_series(md.predict(fitted.model, panel_slice))
+
+
+def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out R-squared of the incident forest fitted on the same month's
+    indicators and, with the same split, on the previous month's indicators
+    only: whether indicators forecast next month's incidents."""
+    from frayscope.plans.panel import lagged_panel_features
+
+    lagged = lagged_panel_features(spark, data_dir)
+    base = ["iso", "year_month", "incidents"]
+    current = [c for c in lagged.columns if c not in base and not c.endswith("_lag1")]
+    previous = [c for c in lagged.columns if c.endswith("_lag1")]
+    rows = []
+    for name, cols in (("same_month", current), ("previous_month", previous)):
+        fitted, r2, _ = md.train_and_score(lagged.select(*base, *cols))
+        rows.append((name, int(fitted.training_rows), int(fitted.test_rows or 0), len(fitted.prep.features), r2))
+    return spark.createDataFrame(rows, "features_from string, training_rows bigint, test_rows bigint, features bigint, r2 double")

@@ -88,3 +88,11 @@ def test_forest_learns_a_planted_signal(spark):
     imp = {r["feature"]: r["importance"] for r in md.feature_importances(fitted).collect()}
     assert imp["a_signal"] > imp["b_noise"]
     assert fitted.test_rows == scored.count()
+
+
+def test_forecast_skill_uses_one_split_for_both_models(spark, data_dir):
+    rows = {r["features_from"]: r for r in pm.forecast_skill(spark, data_dir).collect()}
+    assert set(rows) == {"same_month", "previous_month"}
+    a, b = rows["same_month"], rows["previous_month"]
+    assert (a["training_rows"], a["test_rows"]) == (b["training_rows"], b["test_rows"])
+    assert a["r2"] <= 1 and b["r2"] <= 1
