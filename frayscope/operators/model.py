@@ -22,10 +22,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -327,7 +327,9 @@ def save_model(fitted: FittedModel, metadata: DataFrame, location: str) -> DataF
     row = metadata.select(*METADATA_SCHEMA.fieldNames()).collect()
     metadata = spark.createDataFrame(row, METADATA_SCHEMA)
     fitted.model.write().overwrite().save(f"{location}/pipeline")
+    model_id = uuid.uuid4().hex
     prep = {
+        "model_id": model_id,
         "features": fitted.prep.features,
         "means": fitted.prep.means,
         "scales": fitted.prep.scales,
@@ -336,6 +338,7 @@ def save_model(fitted: FittedModel, metadata: DataFrame, location: str) -> DataF
     }
     with_prep = metadata.withColumn("preparation", F.lit(json.dumps(prep)))
     with_prep.coalesce(1).write.mode("overwrite").parquet(f"{location}/metadata")
+    _LOADED[_cache_key(spark, location)] = (model_id, fitted)
     return read_metadata(spark, location)
 
 
@@ -343,19 +346,35 @@ def read_metadata(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/metadata").select(*METADATA_SCHEMA.fieldNames())
 
 
+# Pipelines loaded or saved by this application, by location: (model id,
+# model). The one-row metadata table is read on every load and names the
+# model id, so a location rewritten elsewhere is never served from here.
+_LOADED: dict[tuple[str, str], tuple[str, FittedModel]] = {}
+
+
+def _cache_key(spark: SparkSession, location: str) -> tuple[str, str]:
+    return (spark.sparkContext.applicationId, location)
+
+
 def load_model(spark: SparkSession, location: str) -> tuple[FittedModel, DataFrame] | None:
     """The stored pipeline and metadata, or None when missing or unreadable."""
     try:
         meta = spark.read.parquet(f"{location}/metadata")
         row = meta.collect()[0]
+        prep_d = json.loads(row["preparation"])
+        cached = _LOADED.get(_cache_key(spark, location))
+        if cached is not None and cached[0] == prep_d.get("model_id"):
+            return cached[1], meta.select(*METADATA_SCHEMA.fieldNames())
         model = PipelineModel.load(f"{location}/pipeline")
-    except (AnalysisException, IndexError, Exception):
+    except Exception:
+        # Missing, partly written or unreadable: the caller fits anew.
         return None
-    prep_d = json.loads(row["preparation"])
     prep = Preparation(
         list(prep_d["features"]), prep_d["means"], prep_d["scales"], int(prep_d["training_rows"]), prep_d["dropped"]
     )
     fitted = FittedModel(model, prep, int(row["training_rows"]), int(row["test_rows"]))
+    if prep_d.get("model_id"):
+        _LOADED[_cache_key(spark, location)] = (prep_d["model_id"], fitted)
     return fitted, meta.select(*METADATA_SCHEMA.fieldNames())
 
 
