@@ -49,6 +49,7 @@ LABEL = "label"
 VECTOR = "prepared"
 PREDICTION = "predicted"
 
+# Name, version and algorithm label recorded in every stored model's metadata.
 MODEL_NAME = "OECD/ACLED Random Forest Regression"
 MODEL_VERSION = "1.0"
 MODEL_ALGORITHM = "Random Forest Regressor"
