@@ -18,8 +18,11 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` persisted (memory, spilling to disk) and counted: hinted for
+    broadcast when it has at most ``max_rows`` rows. A large table keeps its
+    persisted copy, so the shuffle join does not compute it a second time;
+    lost blocks are recomputed from the plan."""
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
     if cached.count() <= max_rows:
         return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    return cached
