@@ -26,6 +26,7 @@ def _events(spark, rows):
 def test_replayed_batch_does_not_double_count(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "counts"))
     merge = st._add_totals(["year_month", "iso"], "incidents", st.ev.monthly_incidents)
+    # Region counts use additive totals from each batch's rows.
     apply = st._versioned_merge(table, merge)
     first = _events(spark, [("a", "2021-01-02", "48"), ("b", "2021-01-03", "048")])
     second = _events(spark, [("c", "2021-01-09", "048"), ("d", "2021-02-30", "048")])
