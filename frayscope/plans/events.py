@@ -240,3 +240,24 @@ SELECT substr(event_date, 1, 7) AS year_month, {PADDED_ISO_SQL} AS iso, count(*)
        CAST(coalesce(sum(fatalities), 0) AS BIGINT) AS fatalities, count(fatalities) AS fatalities_reported
 FROM latest WHERE {VALID_DATE_SQL} GROUP BY 1, 2
 """
+
+
+# Jobs of this module that take (spark, data folder) and return a DataFrame.
+JOBS = (
+    "filter_country",
+    "event_records",
+    "with_year_month",
+    "with_month_start",
+    "clean_admin_names",
+    "event_points",
+    "with_country_name",
+    "country_catalog",
+    "list_countries",
+    "distinct_admin2",
+    "approx_distinct_admin2",
+    "monthly_incidents",
+    "quarantine_bad_event_dates",
+    "ingest_event_log",
+    "latest_event_versions",
+    "monthly_fatalities",
+)

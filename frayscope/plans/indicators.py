@@ -190,3 +190,22 @@ SELECT ISO_A3, substr(date, 1, 7) AS year_month,
        avg(CASE WHEN ntl_sum <> 'NA' THEN try_cast(ntl_sum AS DOUBLE) END) AS ntl_sum
 FROM night_lights GROUP BY 1, 2
 """
+
+
+# Jobs of this module that take (spark, data folder) and return a DataFrame.
+JOBS = (
+    "normalize_area_codes",
+    "with_numeric_iso",
+    "drop_unmapped_areas",
+    "dedup_observations",
+    "ingest_indicators",
+    "pivot_indicators",
+    "clean_indicators",
+    "with_period_key",
+    "with_period_year",
+    "coverage_grid",
+    "select_covered_events",
+    "indicator_cell_conflicts",
+    "unmapped_area_codes",
+    "night_lights_monthly",
+)

@@ -225,3 +225,24 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
         fitted, r2, _ = md.train_and_score(lagged.select(*base, *cols))
         rows.append((name, int(fitted.training_rows), int(fitted.test_rows or 0), len(fitted.prep.features), r2))
     return spark.createDataFrame(rows, "features_from string, training_rows bigint, test_rows bigint, features bigint, r2 double")
+
+
+# Jobs of this module that take (spark, data folder) and return a DataFrame.
+JOBS = (
+    "train_test_split",
+    "features_and_label",
+    "impute_mean",
+    "standard_scale",
+    "r2_score",
+    "train_incident_model",
+    "save_model",
+    "load_or_fit_model",
+    "fit_forest",
+    "predict_incidents",
+    "feature_importances",
+    "top_features",
+    "linear_coefficients",
+    "cross_validated_r2",
+    "tune_forest",
+    "forecast_skill",
+)

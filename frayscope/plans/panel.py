@@ -213,3 +213,17 @@ SELECT p.*, COLUMNS(l.* EXCLUDE (iso, year_month)) AS "\\0_lag1"
 FROM p LEFT JOIN w l
   ON l.iso = p.iso AND l.year_month = strftime(strptime(p.year_month || '-01', '%Y-%m-%d') - INTERVAL 1 MONTH, '%Y-%m')
 """
+
+
+# Jobs of this module that take (spark, data folder) and return a DataFrame.
+JOBS = (
+    "build_panel",
+    "read_panel",
+    "write_panel",
+    "join_panel",
+    "order_panel_columns",
+    "panel_time_order",
+    "panel_coverage_report",
+    "incremental_panel_refresh",
+    "lagged_panel_features",
+)

@@ -150,3 +150,15 @@ FROM ev JOIN m USING (iso, x, y) GROUP BY ALL
 def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate events per region name from a 0.01-degree grid of cells."""
     return sp.approx_region_counts(read_events(spark, data_dir), regions_of(spark, data_dir))
+
+
+# Jobs of this module that take (spark, data folder) and return a DataFrame.
+JOBS = (
+    "ingest_boundaries",
+    "assign_event_regions",
+    "region_incident_counts",
+    "region_choropleth_table",
+    "events_outside_regions",
+    "region_monthly_incidents",
+    "approx_region_counts",
+)

@@ -182,3 +182,12 @@ def test_melt_keeps_nulls(spark):
     df = spark.createDataFrame([("036", "2021-01", 2, None)], "iso string, year_month string, incidents bigint, predicted double")
     got = sorted(map(tuple, pn.melt_series(df).collect()), key=repr)
     assert got == [(dt.datetime(2021, 1, 1), "Actual", 2.0), (dt.datetime(2021, 1, 1), "Predicted", None)]
+
+
+def test_command_line_job_list_is_complete():
+    from frayscope.__main__ import jobs, main
+
+    table = jobs()
+    assert len(table) >= 60 and all(callable(f) for f in table.values())
+    assert {"build_panel", "snapshot_batch", "train_incident_model", "region_incident_counts"} <= set(table)
+    assert main(["list"]) == 0
