@@ -96,3 +96,38 @@ def test_forecast_skill_uses_one_split_for_both_models(spark, data_dir):
     a, b = rows["same_month"], rows["previous_month"]
     assert (a["training_rows"], a["test_rows"]) == (b["training_rows"], b["test_rows"])
     assert a["r2"] <= 1 and b["r2"] <= 1
+
+
+def test_linear_coefficients_equal_a_least_squares_solve(spark, data_dir):
+    import numpy as np
+
+    got = {r["feature"]: r["coefficient"] for r in pm.linear_coefficients(spark, data_dir).collect()}
+    scaled = pm.standard_scale(spark, data_dir)
+    train = pm.train_test_split(spark, data_dir).where("split = 'train'")
+    panel = pm.stored_panel(spark, data_dir).select("iso", "year_month", "incidents")
+    wide = (
+        scaled.join(train, ["iso", "year_month"])
+        .groupBy("iso", "year_month")
+        .pivot("feature", sorted(got))
+        .agg(F.first("value"))
+        .join(panel, ["iso", "year_month"])
+        .toPandas()
+    )
+    x = np.column_stack([np.ones(len(wide))] + [wide[f].to_numpy(dtype=float) for f in sorted(got)])
+    beta, *_ = np.linalg.lstsq(x, wide["incidents"].to_numpy(dtype=float), rcond=None)
+    for i, f in enumerate(sorted(got)):
+        assert abs(got[f] - beta[i + 1]) <= 1e-6 * max(1.0, abs(beta[i + 1]))
+
+
+def test_empty_slice_gives_no_rows(spark, data_dir):
+    assert pm.actual_vs_predicted(spark, data_dir, iso="999").count() == 0
+    assert pm.actual_vs_predicted(spark, data_dir, start="2021-05", end="2021-01").count() == 0
+
+
+def test_nan_cells_are_missing(spark):
+    # Made-up panel with a NaN cell and an all-missing feature.
+    rows = [("036", f"2020-{m:02d}", m, float("nan") if m == 3 else float(m), None) for m in range(1, 13)]
+    panel = spark.createDataFrame(rows, "iso string, year_month string, incidents bigint, a double, b double")
+    prep = md.fit_preparation(md.nan_to_null(panel))
+    assert prep.features == ["a"] and prep.dropped == ["b"]
+    assert abs(prep.means["a"] - (sum(range(1, 13)) - 3) / 11) < 1e-12
