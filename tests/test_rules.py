@@ -191,3 +191,22 @@ def test_command_line_job_list_is_complete():
     assert len(table) >= 60 and all(callable(f) for f in table.values())
     assert {"build_panel", "snapshot_batch", "train_incident_model", "region_incident_counts"} <= set(table)
     assert main(["list"]) == 0
+
+
+def test_csv_readers_split_or_not_give_the_same_rows(spark, tmp_path):
+    from frayscope.sources.csv import read_events_csv, read_night_lights_csv
+
+    # Made-up export rows without line breaks inside fields.
+    text = "event_id_cnty,iso,event_date,notes\nA1,048,2021-01-02,\"a, b\"\nB2,36,2021-02-03,\n"
+    (tmp_path / "e.csv").write_text(text)
+    a = sorted(map(tuple, read_events_csv(spark, str(tmp_path / "e.csv")).collect()), key=repr)
+    b = sorted(map(tuple, read_events_csv(spark, str(tmp_path / "e.csv"), multiline=False).collect()), key=repr)
+    assert a == b and len(a) == 2
+    header = "ISO_A3,adm2_id,adm2_name,date,ntl_sum\n"
+    (tmp_path / "n.csv").write_text(header + "XAL,X.1,Ul,2016-01-01,NA\nXAL,X.1,Ul,2016-02-01,1.5\n")
+    got = sorted((r["date"], r["ntl_sum"]) for r in read_night_lights_csv(spark, str(tmp_path / "n.csv")).collect())
+    assert got == [("2016-01-01", None), ("2016-02-01", 1.5)]
+    # Only the exact token is missing: lower-case text is not a number.
+    (tmp_path / "bad.csv").write_text(header + "XAL,X.2,Na,2016-02-01,na\n")
+    with pytest.raises(Exception):
+        read_night_lights_csv(spark, str(tmp_path / "bad.csv")).collect()
