@@ -354,7 +354,7 @@ _LOADED: dict[tuple[str, str], tuple[str, FittedModel]] = {}
 
 
 def _cache_key(spark: SparkSession, location: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, location)
+    return (spark.conf.get("spark.app.id", None) or "", location)
 
 
 def load_model(spark: SparkSession, location: str) -> tuple[FittedModel, DataFrame] | None:
