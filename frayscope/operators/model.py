@@ -320,15 +320,19 @@ def metadata_frame(spark: SparkSession, fitted: FittedModel, r2_test: float | No
 
 
 def save_model(fitted: FittedModel, metadata: DataFrame, location: str) -> DataFrame:
-    """Write the pipeline and its metadata row under ``location``, replacing
-    earlier contents; returns the metadata read back from storage."""
+    """Write the pipeline and its metadata row under ``location``; the new
+    metadata replaces the earlier one, so the location then serves this
+    model. Returns the metadata read back from storage."""
     spark = metadata.sparkSession
     # One row: taken before anything under ``location`` is replaced, since it
     # may have been read from there.
     row = metadata.select(*METADATA_SCHEMA.fieldNames()).collect()
     metadata = spark.createDataFrame(row, METADATA_SCHEMA)
-    fitted.model.write().overwrite().save(f"{location}/pipeline")
+    # Each save writes the pipeline to a folder of its own; the metadata row,
+    # written last, names it, so a save that fails half-way leaves the
+    # previous model loadable.
     model_id = uuid.uuid4().hex
+    fitted.model.write().overwrite().save(f"{location}/pipeline-{model_id}")
     prep = {
         "model_id": model_id,
         "features": fitted.prep.features,
@@ -366,7 +370,7 @@ def load_model(spark: SparkSession, location: str) -> tuple[FittedModel, DataFra
         cached = _LOADED.get(_cache_key(spark, location))
         if cached is not None and cached[0] == prep_d.get("model_id"):
             return cached[1], meta.select(*METADATA_SCHEMA.fieldNames())
-        model = PipelineModel.load(f"{location}/pipeline")
+        model = PipelineModel.load(f"{location}/pipeline-{prep_d['model_id']}")
     except Exception:
         # Missing, partly written or unreadable: the caller fits anew.
         return None
