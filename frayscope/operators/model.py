@@ -270,7 +270,7 @@ def feature_importances(fitted: FittedModel) -> DataFrame:
     forest = fitted.model.stages[-1]
     values = forest.featureImportances.toArray().tolist()
     rows = [(n, float(values[i]) if i < len(values) else 0.0) for i, n in enumerate(fitted.prep.features)]
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     return spark.createDataFrame(rows, "feature string, importance double")
 
 
@@ -279,7 +279,7 @@ def linear_coefficients(fitted: FittedModel) -> DataFrame:
     lr = fitted.model.stages[-1]
     values = lr.coefficients.toArray().tolist()
     rows = [(n, float(values[i])) for i, n in enumerate(fitted.prep.features)]
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 

@@ -214,12 +214,19 @@ INGEST_EVENT_LOG_SQL = INGESTED_EVENTS_SQL
 def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the event log into the stored table of latest versions (one
     row per event id, the greatest updated_at winning) and return it.
-    Reapplying the same deliveries leaves the table unchanged."""
+    Reapplying the same deliveries leaves the table unchanged and writes
+    nothing: a semi-join of the delivery keys finds no unseen version."""
     table = VersionedTable(spark, output_dir(spark, data_dir, "latest_events"))
     events = read_events(spark, data_dir)
     current = table.read()
-    merged = ev.latest_versions(events) if current is None else ev.merge_latest(current, events)
-    return table.read(table.write(merged))
+    if current is None:
+        return table.read(table.write(ev.latest_versions(events)))
+    keys = ["event_id_cnty", "updated_at"]
+    unseen = events.select(*keys).join(current.select(*keys), keys, "left_anti")
+    if unseen.isEmpty():
+        # Every delivery is stored already: nothing to rewrite.
+        return current
+    return table.read(table.write(ev.merge_latest(current, events)))
 
 
 LATEST_EVENT_VERSIONS_SQL = """
