@@ -215,7 +215,8 @@ def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the event log into the stored table of latest versions (one
     row per event id, the greatest updated_at winning) and return it.
     Reapplying the same deliveries leaves the table unchanged and writes
-    nothing: a semi-join of the delivery keys finds no unseen version."""
+    nothing: an anti-join of the delivery keys against the stored ones
+    finds no unseen version."""
     table = VersionedTable(spark, output_dir(spark, data_dir, "latest_events"))
     events = read_events(spark, data_dir)
     current = table.read()
