@@ -2,17 +2,22 @@
 
 A job that merges new rows into a stored table cannot overwrite the files it
 is reading. Each merge therefore writes a new version folder and then records
-the version in a small commit table; readers use the latest committed
+the version with a small marker folder; readers use the latest committed
 version. Writing a given version again overwrites only that folder, so a
 retried micro-batch or a rerun gives the same result instead of a second copy.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A commit marker folder: c<12-digit version>.
+_COMMIT = re.compile(r"/c(\d{12})/[^/]+$")
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, base: str):
@@ -26,15 +31,29 @@ class VersionedTable:
         return f"{self.base}/v{version:012d}"
 
     def latest_version(self, below: int | None = None) -> int | None:
-        """Latest committed version, or the latest strictly below ``below``."""
+        """Latest committed version, or the latest strictly below ``below``.
+
+        Commits are marker folders named by version, so this is one listing
+        of file paths (no file content is read), however many versions exist.
+        """
         try:
-            commits = self.spark.read.parquet(self._commits_path())
+            listing = (
+                self.spark.read.format("binaryFile")
+                .option("recursiveFileLookup", "true")
+                .load(self._commits_path())
+                .select("path")
+                .collect()
+            )
         except AnalysisException:
             return None
+        versions = set()
+        for row in listing:
+            match = _COMMIT.search(row["path"])
+            if match:
+                versions.add(int(match.group(1)))
         if below is not None:
-            commits = commits.where(F.col("version") < below)
-        row = commits.agg(F.max("version")).collect()[0][0]
-        return None if row is None else int(row)
+            versions = {v for v in versions if v < below}
+        return max(versions) if versions else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """Rows of a version (the latest committed one by default)."""
@@ -49,6 +68,6 @@ class VersionedTable:
             latest = self.latest_version()
             version = 1 if latest is None else latest + 1
         df.write.mode("overwrite").parquet(self._version_path(version))
-        commit = self.spark.range(1).select(F.lit(version).cast("long").alias("version"))
-        commit.write.mode("append").parquet(self._commits_path())
+        commit = self.spark.range(1).select(F.lit(version).cast("long").alias("version")).coalesce(1)
+        commit.write.mode("overwrite").parquet(f"{self._commits_path()}/c{version:012d}")
         return version
