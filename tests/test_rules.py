@@ -210,3 +210,13 @@ def test_csv_readers_split_or_not_give_the_same_rows(spark, tmp_path):
     (tmp_path / "bad.csv").write_text(header + "XAL,X.2,Na,2016-02-01,na\n")
     with pytest.raises(Exception):
         read_night_lights_csv(spark, str(tmp_path / "bad.csv")).collect()
+
+
+def test_exact_case_header_wins_over_a_case_twin(spark, tmp_path):
+    from frayscope.sources.csv import header_names, read_indicators_csv
+
+    # Made-up export with both a code column MEASURE and the label column Measure.
+    (tmp_path / "i.csv").write_text("REF_AREA,MEASURE,Measure,TIME_PERIOD,OBS_VALUE\nXAL,UNEMP,Unemployment rate,2021-01,3.5\n")
+    row = read_indicators_csv(spark, str(tmp_path / "i.csv")).first()
+    assert row["Measure"] == "Unemployment rate" and row["OBS_VALUE"] == 3.5
+    assert header_names(["a1", "b", "value1"]) == {"a1": "a1", "b": "b", "value1": "value1"}
