@@ -131,3 +131,15 @@ def test_nan_cells_are_missing(spark):
     prep = md.fit_preparation(md.nan_to_null(panel))
     assert prep.features == ["a"] and prep.dropped == ["b"]
     assert abs(prep.means["a"] - (sum(range(1, 13)) - 3) / 11) < 1e-12
+
+
+def test_constant_feature_scales_by_one_and_column_order_does_not_matter(spark):
+    # Made-up panel: one informative feature, one constant feature.
+    rows = [(f"{i % 7:03d}", f"{2000 + i // 12}-{i % 12 + 1:02d}", i % 9 + 1, float(i % 9), 4.0) for i in range(240)]
+    panel = spark.createDataFrame(rows, "iso string, year_month string, incidents bigint, a double, c double")
+    fitted = md.fit_model(panel.where(md.is_training_row()), params=md.ForestParams(num_trees=5, max_depth=4))
+    assert fitted.prep.scales["c"] == 1.0 and fitted.prep.means["c"] == 4.0
+    p1 = {(r["iso"], r["year_month"]): r["predicted"] for r in md.predict(fitted.model, panel).collect()}
+    reordered = panel.select("c", "year_month", "a", "incidents", "iso")
+    p2 = {(r["iso"], r["year_month"]): r["predicted"] for r in md.predict(fitted.model, reordered).collect()}
+    assert p1 == p2
