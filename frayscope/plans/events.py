@@ -6,6 +6,7 @@ DuckDB SQL over views named after the tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from frayscope.functions import event_year_month, month_start, pad_iso
 from frayscope.operators import countries, events as ev
 from frayscope.plans.common import (
@@ -215,17 +216,20 @@ def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the event log into the stored table of latest versions (one
     row per event id, the greatest updated_at winning) and return it.
     Reapplying the same deliveries leaves the table unchanged and writes
-    nothing: an anti-join of the delivery keys against the stored ones
-    finds no unseen version."""
+    nothing: comparing each id's newest incoming version with the stored
+    one finds no newer version."""
     table = VersionedTable(spark, output_dir(spark, data_dir, "latest_events"))
     events = read_events(spark, data_dir)
     current = table.read()
     if current is None:
         return table.read(table.write(ev.latest_versions(events)))
-    keys = ["event_id_cnty", "updated_at"]
-    unseen = events.select(*keys).join(current.select(*keys), keys, "left_anti")
-    if unseen.isEmpty():
-        # Every delivery is stored already: nothing to rewrite.
+    newest = events.groupBy("event_id_cnty").agg(F.max("updated_at").alias("_incoming"))
+    stored = current.select("event_id_cnty", F.col("updated_at").alias("_stored"))
+    newer = newest.join(stored, "event_id_cnty", "left").where(
+        F.col("_stored").isNull() | (F.col("_incoming") > F.col("_stored"))
+    )
+    if newer.isEmpty():
+        # No id has a version newer than the stored one: nothing to rewrite.
         return current
     return table.read(table.write(ev.merge_latest(current, events)))
 

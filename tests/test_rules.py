@@ -220,3 +220,19 @@ def test_exact_case_header_wins_over_a_case_twin(spark, tmp_path):
     row = read_indicators_csv(spark, str(tmp_path / "i.csv")).first()
     assert row["Measure"] == "Unemployment rate" and row["OBS_VALUE"] == 3.5
     assert header_names(["a1", "b", "value1"]) == {"a1": "a1", "b": "b", "value1": "value1"}
+
+
+def test_reapplied_deliveries_write_no_new_version(spark, small_dir, tmp_path):
+    import shutil
+
+    from frayscope.plans.events import latest_event_versions
+    from frayscope.sources.storage import output_dir
+    from frayscope.sources.versioned import VersionedTable
+
+    data = str(tmp_path / "data")
+    shutil.copytree(small_dir, data)
+    first = sorted(map(tuple, latest_event_versions(spark, data).collect()), key=repr)
+    table = VersionedTable(spark, output_dir(spark, data, "latest_events"))
+    version = table.latest_version()
+    second = sorted(map(tuple, latest_event_versions(spark, data).collect()), key=repr)
+    assert first == second and table.latest_version() == version
