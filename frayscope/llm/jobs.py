@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frayscope.llm import byte_bpe, decontamination, jaccard, line_dedup, quality, secret_scan, sharding
+from frayscope.llm import byte_bpe, decontamination, jaccard, line_dedup, page_text, quality, secret_scan, sharding
 from frayscope.llm.common import table
 
 
@@ -52,3 +52,8 @@ def group_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines dropped from every document because an earlier one holds them."""
     return line_dedup.line_digests(table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its length in code points."""
+    return page_text.extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
