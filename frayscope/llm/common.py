@@ -37,3 +37,13 @@ def ascii_lower(text: Column) -> Column:
 def sha256_hex(text: Column) -> Column:
     """Lower-case hexadecimal SHA-256 of a string's UTF-8 bytes."""
     return F.sha2(text.cast("binary"), 256)
+
+
+def text_words(text: Column) -> Column:
+    """The words of a text, A-Z in lower case; words are what ASCII white space separates."""
+    return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda word: word != "")
+
+
+def word_hashes(text: Column) -> Column:
+    """64-bit hashes of the words of a text."""
+    return F.transform(text_words(text), lambda word: F.xxhash64(word))

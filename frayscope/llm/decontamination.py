@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frayscope.llm.common import ascii_lower, cut_lineage
+from frayscope.llm.common import cut_lineage, word_hashes
 
 #: Word positions that each mask looks at; the others are free.
 MASKS = [(0, 1, 3, 6, 7, 8), (0, 2, 4, 5, 7, 8)]
@@ -24,12 +24,6 @@ SLACK = 3
 SMALL_ROWS = 1_000_000
 
 
-def word_hashes(text: Column) -> Column:
-    """Hashes of the words of a text, A-Z in lower case; words are what ASCII white space separates."""
-    words = F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
-    return F.transform(words, lambda w: F.xxhash64(w))
-
-
 def _seeds(words: Column) -> Column:
     """All seeds of a text: position and hash, for each mask."""
     starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)).otherwise(F.expr("cast(array() as array<int>)"))

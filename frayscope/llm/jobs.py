@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frayscope.llm import byte_bpe, decontamination, jaccard, line_dedup, page_text, quality, secret_scan, sharding
+from frayscope.llm import byte_bpe, decontamination, jaccard, language_model, line_dedup, page_text, quality, secret_scan, sharding
 from frayscope.llm.common import table
 
 
@@ -57,3 +57,8 @@ def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in code points."""
     return page_text.extract_main_text(table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, beside that of a word-frequency base."""
+    return language_model.score_documents(table(spark, data_dir, "documents"), byte_bpe.read_ranks(tokenizer_file()))
