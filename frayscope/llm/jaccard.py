@@ -9,9 +9,11 @@ those are then compared shingle by shingle.
 
 One tree over a whole corpus would have to compare nearly all its boxes, since
 points of unrelated texts lie close together in every coordinate. The trees
-are therefore built over documents that share a minimum of one of ``HASHES``
-random orders of their shingles. Two documents of similarity s share one with
-probability 1 - (1-s)**HASHES: for 0.75, all but one pair in 10**14.
+are therefore built over neighbourhoods: documents whose shingles have the same
+first element in both of two random orders, for ``BANDS`` such pairs of orders.
+Documents of similarity s meet in one with probability 1 - (1-s*s)**BANDS: for
+0.75, all but one pair in 10**10. Documents that only share a passage hardly
+ever meet.
 
 Copies of one text are one node. Links between a document and the first node
 of its neighbourhoods are compared first; after that, trees only look for
@@ -33,7 +35,7 @@ from frayscope.llm.common import cut_lineage
 from frayscope.llm.components import connected_components
 
 WORDS = 5
-HASHES = 24
+BANDS = 28
 GROUPS = 64
 LEAF = 16
 #: Nodes of one neighbourhood that a task compares at once; larger ones are compared block by block.
@@ -41,7 +43,7 @@ BLOCK = 2048
 ROWS_A_TASK = 20_000
 SMALL_ROWS = 1_000_000
 _RANDOM = np.random.default_rng(5)
-_WORD_FACTORS, _ORDERS = (_RANDOM.integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (WORDS, HASHES))
+_WORD_FACTORS, _ORDERS = (_RANDOM.integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (WORDS, 2 * BANDS))
 
 
 class _WordHashes(dict):
@@ -125,11 +127,11 @@ def similar_points(points: np.ndarray, labels: np.ndarray, percent: int) -> tupl
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
-    """Per row: set size, node (hash of the set; null if empty), minima of the random orders and the point."""
+    """Per row: set size, node (hash of the set; null if empty), neighbourhoods and point."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordHashes()
-        seeds = np.arange(HASHES, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        seeds = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
             rows = []
             for text in batch["text"]:
@@ -137,13 +139,14 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 if not len(s):
                     rows.append((0, None, None, None))
                     continue
-                minima = np.array([(s * factor).min() for factor in _ORDERS]) ^ seeds
+                minima = np.array([(s * factor).min() for factor in _ORDERS])
+                meeting = (minima[::2] * _WORD_FACTORS[0] + minima[1::2]) ^ seeds
                 node = np.uint64(xxhash.xxh64_intdigest(s.tobytes())).astype(np.int64)
-                rows.append((len(s), int(node), minima.astype(np.int64), np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.int32)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "minima", "point"])
+                rows.append((len(s), int(node), meeting.astype(np.int64), np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.int32)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "places", "point"])
             yield out.assign(node=out["node"].astype("Int64"), doc_id=batch["doc_id"].to_numpy())
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, minima array<long>, point array<int>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, node long, places array<long>, point array<int>"
     return docs.select("doc_id", "text").mapInPandas(sketch, schema)
 
 
@@ -206,9 +209,9 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     first = full.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     nodes = cut_lineage(
         full.join(first, ["node", "doc_id"]).dropDuplicates(["node"])
-        .select("node", F.col("doc_id").alias("first_id"), "n_shingles", "minima", "point")
+        .select("node", F.col("doc_id").alias("first_id"), "n_shingles", "places", "point")
     )
-    members = nodes.select("node", F.explode("minima").alias("key"))
+    members = nodes.select("node", F.explode("places").alias("key"))
     shared = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("rows")).where("hub < last")
     shared = cut_lineage(shared)
     near = members.join(shared, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
