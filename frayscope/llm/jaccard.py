@@ -214,12 +214,13 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = nodes.select("node", F.explode("places").alias("key"))
     shared = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("rows")).where("hub < last")
     shared = cut_lineage(shared)
-    near = members.join(shared, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    meeting = _small(shared.select("key", "hub"), shared.count())
+    near = members.join(meeting, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     side = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("point").alias(f"point_{s}")) for s in "ab"]
     links = _confirmed(near.join(side[0], "a").join(side[1], "b").where(_room(percent)).select("a", "b"), docs, nodes, percent)
 
     labels = cut_lineage(_labelled(nodes, links))
-    rest = members.join(shared.select("key"), "key").join(labels, "node")
+    rest = members.join(meeting.select("key"), "key").join(labels, "node")
     mixed = cut_lineage(
         rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("rows")).where("low < high and rows > 2")
         .select("key", "rows", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
