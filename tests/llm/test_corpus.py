@@ -188,7 +188,7 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(docs, rows, empty, spark
 
 
 def test_secrets_of_each_kind(spark):
-    rng = random.Random(6)
+    rng = random.Random(11)
     random_token = "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=44))
     text = f'é PassWord: "abcdefghijkl" AKIA{"Q7" * 8} {"0a9f" * 4} {random_token} ' + "Za1" * 14
     table = spark.createDataFrame([(1, text), (2, None), (3, "token=short")], "doc_id long, text string")
