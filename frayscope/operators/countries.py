@@ -47,10 +47,10 @@ def country_catalog(events: DataFrame) -> DataFrame:
     """One display name per padded country code, taken from the event log.
 
     Variant spellings of a name are distinct values; the greatest in
-    code-point order wins, deterministically. ``max`` aggregates map-side, so
-    a country holding most of the rows never lands whole on one task.
+    code-point order wins, deterministically. Pairs are made distinct map-side
+    first, so the log is neither sorted nor moved for the few that remain.
     """
-    return events.groupBy(pad_iso("iso").alias("iso")).agg(F.max("country").alias("name"))
+    return events.select(pad_iso("iso").alias("iso"), "country").distinct().groupBy("iso").agg(F.max("country").alias("name"))
 
 
 def list_countries(catalog: DataFrame) -> DataFrame:

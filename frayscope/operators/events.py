@@ -64,13 +64,11 @@ def clean_events(events: DataFrame) -> DataFrame:
     return events.where(is_valid_event_date("event_date")).select(*cols)
 
 
-def layout_by_country(clean: DataFrame, spread: int = 16) -> DataFrame:
-    """Shuffle rows by (iso, hash spread) before a write partitioned by iso:
-    each task then writes few country folders instead of one file per
-    country it happens to hold, and one country's rows are split over up to
-    ``spread`` tasks. Adaptive execution merges the small partitions."""
-    salt = F.pmod(F.xxhash64("event_id_cnty", "updated_at"), F.lit(spread))
-    return clean.repartition(F.col("iso"), salt)
+def layout_by_country(clean: DataFrame) -> DataFrame:
+    """Rebalance rows by ``iso`` before a write partitioned by it: each task
+    writes few country folders, and adaptive execution splits a country by
+    its size."""
+    return clean.hint("rebalance", "iso")
 
 
 def quarantined_events(events: DataFrame) -> DataFrame:

@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -328,13 +327,11 @@ def save_model(fitted: FittedModel, metadata: DataFrame, location: str) -> DataF
     # may have been read from there.
     row = metadata.select(*METADATA_SCHEMA.fieldNames()).collect()
     metadata = spark.createDataFrame(row, METADATA_SCHEMA)
-    # Each save writes the pipeline to a folder of its own; the metadata row,
-    # written last, names it, so a save that fails half-way leaves the
-    # previous model loadable.
-    model_id = uuid.uuid4().hex
-    fitted.model.write().overwrite().save(f"{location}/pipeline-{model_id}")
+    # The metadata row, written last, names the pipeline by its uid. After a
+    # save that failed half-way the two differ, and the model is fitted anew.
+    fitted.model.write().overwrite().save(f"{location}/pipeline")
     prep = {
-        "model_id": model_id,
+        "model_id": fitted.model.uid,
         "features": fitted.prep.features,
         "means": fitted.prep.means,
         "scales": fitted.prep.scales,
@@ -343,7 +340,6 @@ def save_model(fitted: FittedModel, metadata: DataFrame, location: str) -> DataF
     }
     with_prep = metadata.withColumn("preparation", F.lit(json.dumps(prep)))
     with_prep.coalesce(1).write.mode("overwrite").parquet(f"{location}/metadata")
-    _LOADED[_cache_key(spark, location)] = (model_id, fitted)
     return read_metadata(spark, location)
 
 
@@ -351,26 +347,15 @@ def read_metadata(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/metadata").select(*METADATA_SCHEMA.fieldNames())
 
 
-# Pipelines loaded or saved by this application, by location: (model id,
-# model). The one-row metadata table is read on every load and names the
-# model id, so a location rewritten elsewhere is never served from here.
-_LOADED: dict[tuple[str, str], tuple[str, FittedModel]] = {}
-
-
-def _cache_key(spark: SparkSession, location: str) -> tuple[str, str]:
-    return (spark.conf.get("spark.app.id", None) or "", location)
-
-
 def load_model(spark: SparkSession, location: str) -> tuple[FittedModel, DataFrame] | None:
     """The stored pipeline and metadata, or None when missing or unreadable."""
     try:
         meta = spark.read.parquet(f"{location}/metadata")
         row = meta.collect()[0]
         prep_d = json.loads(row["preparation"])
-        cached = _LOADED.get(_cache_key(spark, location))
-        if cached is not None and cached[0] == prep_d.get("model_id"):
-            return cached[1], meta.select(*METADATA_SCHEMA.fieldNames())
-        model = PipelineModel.load(f"{location}/pipeline-{prep_d['model_id']}")
+        model = PipelineModel.load(f"{location}/pipeline")
+        if model.uid != prep_d["model_id"]:
+            return None
     except Exception:
         # Missing, partly written or unreadable: the caller fits anew.
         return None
@@ -378,8 +363,6 @@ def load_model(spark: SparkSession, location: str) -> tuple[FittedModel, DataFra
         list(prep_d["features"]), prep_d["means"], prep_d["scales"], int(prep_d["training_rows"]), prep_d["dropped"]
     )
     fitted = FittedModel(model, prep, int(row["training_rows"]), int(row["test_rows"]))
-    if prep_d.get("model_id"):
-        _LOADED[_cache_key(spark, location)] = (prep_d["model_id"], fitted)
     return fitted, meta.select(*METADATA_SCHEMA.fieldNames())
 
 

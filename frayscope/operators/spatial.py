@@ -10,8 +10,8 @@ Plan, all in DataFrame expressions (no Python on executors):
 
 1. Every ring is cut into edges, and each edge is copied into the latitude
    bands of height ``band`` that its y-range touches. Boundaries do not grow
-   with the event log, so this table is small; it is broadcast when a row
-   count shows it is below ``broadcast_rows``, else joined by shuffle.
+   with the event log, so this table is small, and adaptive execution
+   broadcasts it when its bytes are few.
 2. Events are reduced to *distinct* points per country first. Repeated and
    centroid-coded events collapse here, map-side, so a country or a single
    coordinate holding a third of all rows costs no more than one point.
@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from frayscope.functions import is_valid_event_date, pad_iso
-from frayscope.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 # Latitude band height in degrees for the edge join.
 DEFAULT_BAND = 0.1
@@ -84,7 +83,6 @@ def point_regions(
     points: DataFrame,
     regions: DataFrame,
     band: float = DEFAULT_BAND,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """For distinct points (iso, x, y): one row per region strictly
@@ -93,7 +91,7 @@ def point_regions(
     ``carry`` columns must be determined by the point (such as a per-point
     event count); they ride along in the grouping keys, so a count can be
     summed without joining back to the events."""
-    edges = broadcast_if_small(region_edges(regions, band), broadcast_rows)
+    edges = region_edges(regions, band)
     pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn(
         "band", F.floor(F.col("y") / F.lit(band))
     )
@@ -132,11 +130,11 @@ def distinct_points(keyed: DataFrame) -> DataFrame:
 
 def assign_regions(events: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
     """Left spatial join: each event row (repeats kept) once per region that
-    contains its point, or once with null shape_id and shape_name. The
-    point-to-region matches are broadcast when a count shows them small;
-    otherwise the join shuffles and adaptive execution splits a hot point."""
+    contains its point, or once with null shape_id and shape_name. Adaptive
+    execution broadcasts the point-to-region matches when their bytes are few,
+    and otherwise splits a hot point."""
     keyed = event_point_keys(events)
-    matches = broadcast_if_small(point_regions(distinct_points(keyed), regions, band))
+    matches = point_regions(distinct_points(keyed), regions, band)
     joined = keyed.join(matches, ["iso", "x", "y"], "left")
     return joined.select("event_id_cnty", "updated_at", "iso", "shape_id", "shape_name")
 

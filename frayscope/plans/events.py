@@ -256,6 +256,7 @@ FROM latest WHERE {VALID_DATE_SQL} GROUP BY 1, 2
 
 # Jobs of this module that take (spark, data folder) and return a DataFrame.
 JOBS = (
+    "filter_events",
     "filter_country",
     "event_records",
     "with_year_month",

@@ -229,6 +229,7 @@ def forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Jobs of this module that take (spark, data folder) and return a DataFrame.
 JOBS = (
+    "actual_vs_predicted",
     "train_test_split",
     "features_and_label",
     "impute_mean",

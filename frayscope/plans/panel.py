@@ -23,10 +23,12 @@ from frayscope.sources.tables import read_events, read_indicators, read_registry
 from frayscope.sources.versioned import VersionedTable
 
 
-def panel_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel as a lazy plan over the raw tables of a data folder."""
+def panel_of(spark: SparkSession, data_dir: str, iso: str | None = None) -> DataFrame:
+    """The panel as a lazy plan over the raw tables of a data folder; with
+    ``iso``, only that country's events are read and counted."""
+    events = read_events(spark, data_dir)
     return pn.build_panel(
-        read_events(spark, data_dir), read_indicators(spark, data_dir), read_registry(spark, data_dir)
+        events if iso is None else ev.filter_country(events, iso), read_indicators(spark, data_dir), read_registry(spark, data_dir)
     )
 
 
@@ -98,7 +100,7 @@ def filter_panel(
     spark: SparkSession, data_dir: str, iso: str = DEFAULT_ISO, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """Panel rows of one country in an inclusive month range."""
-    return pn.filter_panel(panel_of(spark, data_dir), iso, start, end)
+    return pn.filter_panel(panel_of(spark, data_dir, iso), iso, start, end)
 
 
 FILTER_PANEL_SQL = f"""
@@ -109,7 +111,7 @@ WHERE iso = '{DEFAULT_ISO}' AND year_month BETWEEN '{DEFAULT_START}' AND '{DEFAU
 
 def panel_time_order(spark: SparkSession, data_dir: str, iso: str = DEFAULT_ISO) -> DataFrame:
     """One country's panel series with its position in month order."""
-    return pn.panel_time_order(panel_of(spark, data_dir), iso)
+    return pn.panel_time_order(panel_of(spark, data_dir, iso), iso)
 
 
 PANEL_TIME_ORDER_SQL = f"""
@@ -137,7 +139,7 @@ def feature_means(
     spark: SparkSession, data_dir: str, iso: str = DEFAULT_ISO, start: str = DEFAULT_START, end: str = DEFAULT_END
 ) -> DataFrame:
     """Mean of each feature over one country's slice, one row per feature."""
-    return pn.feature_means(pn.filter_panel(panel_of(spark, data_dir), iso, start, end))
+    return pn.feature_means(pn.filter_panel(panel_of(spark, data_dir, iso), iso, start, end))
 
 
 FEATURE_MEANS_SQL = f"""
@@ -154,7 +156,7 @@ def melt_series(
 ) -> DataFrame:
     """Actual counts of a slice and the country-mean stand-in prediction as
     one long series table."""
-    scored = pn.stand_in_prediction(panel_of(spark, data_dir).select("iso", "year_month", "incidents"))
+    scored = pn.stand_in_prediction(panel_of(spark, data_dir, iso).select("iso", "year_month", "incidents"))
     return pn.melt_series(pn.filter_panel(scored, iso, start, end))
 
 
@@ -217,6 +219,9 @@ FROM p LEFT JOIN w l
 
 # Jobs of this module that take (spark, data folder) and return a DataFrame.
 JOBS = (
+    "filter_panel",
+    "feature_means",
+    "melt_series",
     "build_panel",
     "read_panel",
     "write_panel",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,11 +186,17 @@ def test_melt_keeps_nulls(spark):
 
 
 def test_command_line_job_list_is_complete():
-    from frayscope.__main__ import jobs, main
+    from frayscope.__main__ import MODULES, jobs, main
 
     table = jobs()
-    assert len(table) >= 60 and all(callable(f) for f in table.values())
-    assert {"build_panel", "snapshot_batch", "train_incident_model", "region_incident_counts"} <= set(table)
+    helpers = {"model_location", "panel_of", "panel_path", "regions_of", "stored_model", "stored_panel"}
+    public = {
+        name
+        for module in MODULES
+        for name, f in vars(module).items()
+        if callable(f) and getattr(f, "__module__", "") == module.__name__ and list(inspect.signature(f).parameters)[:2] == ["spark", "data_dir"] and name[0] != "_"
+    }
+    assert set(table) == public - helpers
     assert main(["list"]) == 0
 
 
