@@ -46,3 +46,22 @@ def month_start(c: str | Column) -> Column:
 def period_year(c: str | Column) -> Column:
     """Text before the first hyphen of a period, or the whole value."""
     return F.substring_index(_col(c), "-", 1)
+
+
+def month_number(c: str | Column) -> Column:
+    """Months since year 0 of a ``yyyy-MM`` text, null for any other text."""
+    c = _col(c)
+    number = F.substring(c, 1, 4).try_cast("int") * 12 + F.substring(c, 6, 2).try_cast("int")
+    return F.when(F.regexp_like(c, F.lit(r"^\d{4}-(0[1-9]|1[0-2])$")), number)
+
+
+def period_end_month(c: str | Column) -> Column:
+    """``yyyy-MM`` in which a month, quarter (``yyyy-Qn``) or year (``yyyy``) ends; null for other forms."""
+    c = _col(c)
+    year = F.substring(c, 1, 4)
+    quarter_end = F.lpad((F.substring(c, 7, 1).try_cast("int") * 3).cast("string"), 2, "0")
+    return (
+        F.when(month_number(c).isNotNull(), c)
+        .when(F.regexp_like(c, F.lit(r"^\d{4}-Q[1-4]$")), F.concat_ws("-", year, quarter_end))
+        .when(F.regexp_like(c, F.lit(r"^\d{4}$")), F.concat(year, F.lit("-12")))
+    )

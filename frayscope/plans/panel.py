@@ -16,6 +16,7 @@ from frayscope.plans.common import (
     MONTHLY_INCIDENTS_SQL,
     PANEL_SQL,
 )
+from frayscope.sources.archives import scan_event_archives, scan_indicator_archives
 from frayscope.sources.panel_store import read_panel as load_panel
 from frayscope.sources.panel_store import write_panel as store_panel
 from frayscope.sources.storage import output_dir
@@ -47,6 +48,14 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_PANEL_SQL = PANEL_SQL
 
 
+def build_panel_from_files(spark: SparkSession, event_files: list[str], indicator_files: list[str], registry: DataFrame, path: str) -> DataFrame:
+    """Build the panel from raw CSV exports, each plain or as ``.xz`` archive,
+    store it at ``path`` (replacing any earlier one) and return the stored rows."""
+    panel = pn.build_panel(scan_event_archives(spark, event_files), scan_indicator_archives(spark, indicator_files), registry)
+    store_panel(panel, path)
+    return load_panel(spark, path)
+
+
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the stored panel; fails naming the path when none is stored."""
     return load_panel(spark, panel_path(spark, data_dir))

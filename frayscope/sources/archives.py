@@ -23,11 +23,10 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from frayscope.sources.csv import cast_by_name, read_csv_text
-from frayscope.sources.tables import EVENT_SCHEMA
+from frayscope.sources.tables import EVENT_SCHEMA, INDICATOR_SCHEMA
 
 
 def _normalize(path: str) -> str:
@@ -96,17 +95,24 @@ def read_archives_text(spark: SparkSession, archives: list[str], columns: list[s
     return files.mapInPandas(_decode_archives(columns, block_size), schema)
 
 
-def scan_event_archives(spark: SparkSession, names: list[str]) -> DataFrame:
-    """The event log from many CSV names, each read plain or from ``.xz``."""
+def scan_archives(spark: SparkSession, names: list[str], schema: StructType) -> DataFrame:
+    """Rows of many CSV names, each read plain or from ``.xz``, with the columns of ``schema``."""
     plain, archives = choose_files(spark, names)
     parts = []
     if plain:
-        parts.append(cast_by_name(read_csv_text(spark, plain), EVENT_SCHEMA))
+        parts.append(cast_by_name(read_csv_text(spark, plain), schema))
     if archives:
-        parts.append(cast_by_name(read_archives_text(spark, archives, EVENT_SCHEMA.fieldNames()), EVENT_SCHEMA))
+        parts.append(cast_by_name(read_archives_text(spark, archives, schema.fieldNames()), schema))
     if not parts:
-        raise FileNotFoundError("no event files were named")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*[F.col(c) for c in EVENT_SCHEMA.fieldNames()])
+        raise FileNotFoundError("no files were named")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def scan_event_archives(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The event log from many CSV names, each read plain or from ``.xz``."""
+    return scan_archives(spark, names, EVENT_SCHEMA)
+
+
+def scan_indicator_archives(spark: SparkSession, names: list[str]) -> DataFrame:
+    """The indicator export from many CSV names, each read plain or from ``.xz``."""
+    return scan_archives(spark, names, INDICATOR_SCHEMA)

@@ -90,6 +90,7 @@ REQUEST_SCHEMA = _schema(
 TABLE_SCHEMAS = {
     "conflict_events": EVENT_SCHEMA,
     "indicator_obs": INDICATOR_SCHEMA,
+    "indicator_history": INDICATOR_SCHEMA,
     "country_registry": REGISTRY_SCHEMA,
     "adm1_boundaries": BOUNDARY_SCHEMA,
     "night_lights": NIGHT_LIGHTS_SCHEMA,

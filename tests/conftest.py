@@ -15,6 +15,7 @@ from pyspark.sql import Row, SparkSession
 TABLES = [
     "conflict_events",
     "indicator_obs",
+    "indicator_history",
     "country_registry",
     "adm1_boundaries",
     "night_lights",
