@@ -223,21 +223,43 @@ def outside_counts(events: DataFrame, regions: DataFrame, band: float = DEFAULT_
     )
 
 
+def border_cells(regions: DataFrame, cell: float) -> DataFrame:
+    """Distinct (iso, cx, cy) of the grid cells that an edge of the country's regions touches."""
+    edges = region_edges(regions, cell)
+    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
+    slope = (x2 - x1) / F.nullif(y2 - y1, F.lit(0.0))
+
+    def x_at(row):
+        # Where the edge meets the lower or upper side of its row of cells.
+        y = F.greatest(F.least(row * F.lit(cell), F.greatest(y1, y2)), F.least(y1, y2))
+        return x1 + (y - y1) * slope
+
+    enter, leave = F.coalesce(x_at(F.col("band")), x1), F.coalesce(x_at(F.col("band") + 1), x2)
+    margin = 1e-9  # for rounding
+    first = F.floor((F.least(enter, leave) - margin) / F.lit(cell))
+    last = F.floor((F.greatest(enter, leave) + margin) / F.lit(cell))
+    return edges.select("iso", F.explode(F.sequence(first, last)).alias("cx"), F.col("band").alias("cy")).distinct()
+
+
 def approx_region_counts(events: DataFrame, regions: DataFrame, cell: float = 0.01, band: float = DEFAULT_BAND) -> DataFrame:
-    """Approximate (iso, shape_name, incident_count): every validly dated
-    event is snapped to the centre of a ``cell``-degree grid cell and cells,
-    not points, are placed in regions. Every row is counted; only events in
-    cells that straddle a border can land in the neighbouring region. The
-    number of distinct cells is bounded by area, not by the row count."""
-    valid = events.where(is_valid_event_date("event_date"))
-    snapped = valid.select(
-        pad_iso("iso").alias("iso"),
-        ((F.floor(F.col("longitude") / cell) + 0.5) * cell).alias("x"),
-        ((F.floor(F.col("latitude") / cell) + 0.5) * cell).alias("y"),
-    )
-    per_cell = (
-        snapped.where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    """(iso, shape_name, incident_count) from a grid of ``cell`` degrees.
+
+    A cell that no border touches lies in the same regions as a whole, so its
+    events are placed together, by its centre. Events in the other cells are
+    placed by their own points. What remains approximate is rounding at the
+    sides of cells. Every validly dated event is counted."""
+    keyed = event_point_keys(events.where(is_valid_event_date("event_date")))
+    per_point = (
+        keyed.where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("iso", "x", "y")
         .agg(F.count(F.lit(1)).alias("n"))
+        .withColumns({"cx": F.floor(F.col("x") / F.lit(cell)), "cy": F.floor(F.col("y") / F.lit(cell))})
     )
-    return _named_counts(per_cell, regions, band)
+    keys = ["iso", "cx", "cy"]
+    border = per_point.join(border_cells(regions, cell).withColumn("border", F.lit(True)), keys, "left")
+
+    def place(point: str, row: str):
+        return F.when(F.col("border"), F.col(point)).otherwise((F.col(row) + 0.5) * cell).alias(point)
+
+    placed = border.select("iso", place("x", "cx"), place("y", "cy"), "n").groupBy("iso", "x", "y").agg(F.sum("n").alias("n"))
+    return _named_counts(placed, regions, band)

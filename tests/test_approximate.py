@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from frayscope.operators import spatial as sp
 from frayscope.plans import events as pe
 from frayscope.plans import spatial as sg
 
@@ -12,8 +13,24 @@ def test_approx_region_counts_close_to_exact(spark, data_dir):
     big = [k for k, v in exact.items() if v >= 100]
     assert big
     errors = [abs(approx.get(k, 0) - exact[k]) / exact[k] for k in big]
-    assert max(errors) <= 0.15
-    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+    assert max(errors) <= 0.01
+
+
+def test_hot_towns_beside_borders_stay_in_their_regions(spark):
+    # Made-up regions: a border at x = 0.504 runs through a column of cells,
+    # and a slanted one from there to (1.5, 1).
+    west = [[0.0, 0.0], [0.504, 0.0], [0.504, 1.0], [0.0, 1.0], [0.0, 0.0]]
+    east = [[0.504, 0.0], [1.5, 1.0], [0.504, 1.0], [0.504, 0.0]]
+    regions = spark.createDataFrame(
+        [("001", "w", "West", [[west]]), ("001", "e", "East", [[east]])],
+        "iso string, shape_id string, shape_name string, polygons array<array<array<array<double>>>>",
+    )
+    # On the slanted border y = (x - 0.504) / 0.996; one town on each side of it.
+    towns = [(0.5035, 0.503, 5000), (0.5045, 0.503, 3000), (1.002, 0.5005, 2000), (1.002, 0.4995, 1000), (0.2, 0.2, 10)]
+    points = spark.createDataFrame(towns, "longitude double, latitude double, n int")
+    events = points.selectExpr("'1' AS iso", "'2021-01-02' AS event_date", "longitude", "latitude", "explode(sequence(1, n))")
+    got = {r["shape_name"]: r["incident_count"] for r in sp.approx_region_counts(events, regions).collect()}
+    assert got == {"West": 5010, "East": 5000}
 
 
 def test_approx_distinct_admin2_close_to_exact(spark, data_dir):
