@@ -241,7 +241,7 @@ def border_cells(regions: DataFrame, cell: float) -> DataFrame:
     return edges.select("iso", F.explode(F.sequence(first, last)).alias("cx"), F.col("band").alias("cy")).distinct()
 
 
-def approx_region_counts(events: DataFrame, regions: DataFrame, cell: float = 0.01, band: float = DEFAULT_BAND) -> DataFrame:
+def approx_region_counts(events: DataFrame, regions: DataFrame, cell: float = 0.05, band: float = DEFAULT_BAND) -> DataFrame:
     """(iso, shape_name, incident_count) from a grid of ``cell`` degrees.
 
     A cell that no border touches lies in the same regions as a whole, so its

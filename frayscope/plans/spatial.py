@@ -148,7 +148,7 @@ FROM ev JOIN m USING (iso, x, y) GROUP BY ALL
 
 
 def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate events per region name: 0.01-degree cells away from borders
+    """Approximate events per region name: 0.05-degree cells away from borders
     are placed as a whole, other events by their points."""
     return sp.approx_region_counts(read_events(spark, data_dir), regions_of(spark, data_dir))
 
