@@ -15,10 +15,11 @@ Documents of similarity s meet in one with probability 1 - (1-s*s)**BANDS: for
 0.75, all but one pair in 10**10. Documents that only share a passage hardly
 ever meet.
 
-Copies of one text are one node. Links between a document and the first node
-of its neighbourhoods are compared first; after that, trees only look for
-links between different components, so a large group of near copies costs a
-few comparisons a document and not one for each pair.
+Copies of one text are one node. Each node is first compared with one other,
+the smallest that leads a neighbourhood of it. After that, trees only look for
+links between different components, and a link joins its two components at
+once. So a large group of near copies costs a few comparisons a document, and a
+neighbourhood never gives more links than it has nodes.
 """
 
 from __future__ import annotations
@@ -38,9 +39,10 @@ WORDS = 5
 BANDS = 28
 GROUPS = 64
 LEAF = 16
-#: Nodes of one neighbourhood that a task compares at once; larger ones are compared block by block.
+#: Nodes and shingles of one neighbourhood that a task compares at once; larger ones are compared block by block.
 BLOCK = 2048
-ROWS_A_TASK = 20_000
+BLOCK_SHINGLES = 2_000_000
+SHINGLES_A_TASK = 2_000_000
 SMALL_ROWS = 1_000_000
 _RANDOM = np.random.default_rng(5)
 _WORD_FACTORS, _ORDERS = (_RANDOM.integers(1, 2**63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (WORDS, 2 * BANDS))
@@ -114,16 +116,46 @@ class RTree:
                 yield q, self.leaves[box]
 
 
-def similar_points(points: np.ndarray, labels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (a < b) with different labels whose points leave room for the similarity."""
-    sizes, left, right = points.sum(1), [], []
+def count_vector(shingles: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each group."""
+    return np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=GROUPS)
+
+
+def similar_points(points: np.ndarray, labels: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row with later rows of other labels whose points leave room for the similarity.
+
+    The labels are read as the search goes on, so a caller may join components meanwhile.
+    """
+    sizes = points.sum(1)
     for q, rows in RTree(points).search(points, percent):
         rows = rows[(rows > q) & (labels[rows] != labels[q])]
         bound = np.minimum(points[q], points[rows]).sum(1)
         rows = rows[bound >= least_shared(sizes[q], sizes[rows], percent)]
-        left.append(np.full(len(rows), q))
-        right.append(rows)
-    return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, int), np.zeros(0, int))
+        if len(rows):
+            yield q, rows
+
+
+def joining_links(sets: list[np.ndarray], labels: np.ndarray, percent: int, blocks: np.ndarray | None = None) -> list[tuple[int, int]]:
+    """Index pairs of similar sets that join all components (``labels``) which have a link.
+
+    ``labels`` is changed to the joined components. With ``blocks``, only sets of different blocks are compared.
+    """
+    sizes = np.array([len(s) for s in sets])
+    numbered = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    parts = np.split(numbered, np.cumsum(sizes)[:-1])
+    mine = np.zeros(len(numbered), bool)
+    links = []
+    for q, rows in similar_points(np.array([count_vector(s) for s in sets]), labels, percent):
+        if blocks is not None:
+            rows = rows[blocks[rows] != blocks[q]]
+        mine[parts[q]] = True
+        shared = np.array([np.count_nonzero(mine[parts[r]]) for r in rows], np.int64)
+        mine[parts[q]] = False
+        for r in rows[100 * shared >= percent * (sizes[q] + sizes[rows] - shared)].tolist():
+            if labels[r] != labels[q]:
+                labels[labels == labels[r]] = labels[q]
+                links.append((q, r))
+    return links
 
 
 def _sketches(docs: DataFrame) -> DataFrame:
@@ -142,7 +174,7 @@ def _sketches(docs: DataFrame) -> DataFrame:
                 minima = np.array([(s * factor).min() for factor in _ORDERS])
                 meeting = (minima[::2] * _WORD_FACTORS[0] + minima[1::2]) ^ seeds
                 node = np.uint64(xxhash.xxh64_intdigest(s.tobytes())).astype(np.int64)
-                rows.append((len(s), int(node), meeting.astype(np.int64), np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype(np.int32)))
+                rows.append((len(s), int(node), meeting.astype(np.int64), count_vector(s).astype(np.int32)))
             out = pd.DataFrame(rows, columns=["n_shingles", "node", "places", "point"])
             yield out.assign(node=out["node"].astype("Int64"), doc_id=batch["doc_id"].to_numpy())
 
@@ -161,10 +193,9 @@ def _room(percent: int) -> Column:
     return (100 + percent) * shared >= percent * (F.col("n_a") + F.col("n_b"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``) whose shingle sets are similar enough, compared in full."""
-    pairs = cut_lineage(pairs)
-    wanted = cut_lineage(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "first_id"), "node"))
+def _shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and ``shingles`` (sorted hashes as bytes) of the distinct nodes of ``wanted``."""
+    wanted = cut_lineage(wanted.select("node").distinct().join(nodes.select("node", "first_id"), "node"))
 
     def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = _WordHashes()
@@ -172,7 +203,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_hashes(t, known).tobytes() for t in batch["text"]]})
 
     texts = docs.select("doc_id", "text").join(_small(wanted, wanted.count()), F.col("doc_id") == F.col("first_id"))
-    sets = cut_lineage(texts.select("node", "text").mapInPandas(shingles, "node long, shingles binary"))
+    return cut_lineage(texts.select("node", "text").mapInPandas(shingles, "node long, shingles binary"))
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) whose shingle sets are similar enough, compared in full."""
+    pairs = cut_lineage(pairs)
+    sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, nodes)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,9 +227,37 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int
 
 
 def _labelled(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``node`` and ``label``: its component, or itself where it has no link."""
+    """``node``, its ``n_shingles`` and ``label``: its component, or itself where it has no link."""
     found = connected_components(links)
-    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("label"))
+    return nodes.join(found, "node", "left").select("node", "n_shingles", F.coalesce("component", "node").alias("label"))
+
+
+def _parts(rows: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(rows / BLOCK, shingles / BLOCK_SHINGLES)).cast("int")
+
+
+def _cells(members: DataFrame, mixed: DataFrame, tasks: int) -> DataFrame:
+    """The members of ``mixed`` neighbourhoods dealt to ``cell``, each for one task; ``low`` and ``high`` are the blocks it compares.
+
+    Neighbourhoods of one block share ``tasks`` cells. In larger ones, members
+    of the component ``least``, mostly the largest, have blocks below 0, which
+    are compared with all blocks from 0 on but not with each other.
+    """
+    members = members.join(mixed, "key")
+    others = members.where("label <> least").groupBy("key").agg(F.count("*").alias("other_rows"), F.sum("n_shingles").alias("other_shingles"))
+    sizes = mixed.join(others, "key").select(
+        "key",
+        _parts(F.col("other_rows"), F.col("other_shingles")).alias("outer"),
+        F.when(_parts(F.col("rows"), F.col("shingles")) == 1, 0)
+        .otherwise(_parts(F.col("rows") - F.col("other_rows"), F.col("shingles") - F.col("other_shingles"))).alias("inner"),
+    )
+    draw = F.xxhash64("node")
+    block = F.when((F.col("label") == F.col("least")) & (F.col("inner") > 0), -1 - F.pmod(draw, "inner")).otherwise(F.pmod(draw, "outer")).cast("int")
+    first = F.when(F.col("block") < 0, 0).otherwise(-F.col("inner"))
+    dealt = members.join(sizes, "key").withColumn("block", block).withColumn("partner", F.explode(F.sequence(first, F.col("outer") - 1)))
+    pair = [F.least("block", "partner"), F.greatest("block", "partner")]
+    cell = F.when(F.col("inner") + F.col("outer") == 1, F.pmod("key", F.lit(tasks))).otherwise(tasks + F.pmod(F.xxhash64("key", *pair), F.lit(1 << 40)))
+    return dealt.select("key", "node", "label", "block", pair[0].alias("low"), pair[1].alias("high"), cell.alias("cell"))
 
 
 def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -215,37 +280,35 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     shared = members.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.count("*").alias("rows")).where("hub < last")
     shared = cut_lineage(shared)
     meeting = _small(shared.select("key", "hub"), shared.count())
-    near = members.join(meeting, "key").where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    near = members.join(meeting, "key").where("node <> hub").groupBy(F.col("node").alias("b")).agg(F.min("hub").alias("a"))
     side = [nodes.select(F.col("node").alias(s), F.col("n_shingles").alias(f"n_{s}"), F.col("point").alias(f"point_{s}")) for s in "ab"]
     links = _confirmed(near.join(side[0], "a").join(side[1], "b").where(_room(percent)).select("a", "b"), docs, nodes, percent)
 
     labels = cut_lineage(_labelled(nodes, links))
     rest = members.join(meeting.select("key"), "key").join(labels, "node")
-    mixed = cut_lineage(
-        rest.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("rows")).where("low < high and rows > 2")
-        .select("key", "rows", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
-    )
-    tasks = max(1, -(-(mixed.agg(F.sum("rows")).first()[0] or 0) // ROWS_A_TASK))
-    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
-    cells = rest.join(mixed, "key").withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cells = cells.select(
-        "key", "node", "label", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.when(F.col("blocks") == 1, F.pmod("key", F.lit(tasks))).otherwise(
-            tasks + F.pmod(F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")), F.lit(1 << 40))
-        ).alias("cell"),
+    sized = rest.groupBy("key").agg(
+        F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")
     )
+    mixed = cut_lineage(sized.where("least < most and rows > 2").drop("most"))
+    tasks = max(1, -(-(mixed.agg(F.sum("shingles")).first()[0] or 0) // SHINGLES_A_TASK))
+    cells = cut_lineage(_cells(rest, mixed, tasks))
 
     def search(cell: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"]]
+        names, blocks = cell["node"].to_numpy(), cell["block"].to_numpy()
+        labels = np.unique(cell["label"], return_inverse=True)[1]
         out = []
-        for _, rows in cell.groupby(["key", "low", "high"], sort=False).indices.items():
-            points = np.stack(cell["point"].to_numpy()[rows]).astype(np.int64)
-            names = cell["node"].to_numpy()[rows]
-            a, b = similar_points(points, cell["label"].to_numpy()[rows], percent)
-            out.append(np.column_stack([np.minimum(names[a], names[b]), np.maximum(names[a], names[b])]))
-        return pd.DataFrame(np.unique(np.concatenate(out), axis=0), columns=["a", "b"])
-
-    found = cells.join(nodes.select("node", "point"), "node").groupBy("cell").applyInPandas(search, "a long, b long").distinct()
-    more = _confirmed(found, docs, nodes, percent)
+        for (_, low, high), rows in cell.groupby(["key", "low", "high"], sort=False).indices.items():
+            own = labels[rows]
+            before = own.copy()
+            out += [(names[rows[a]], names[rows[b]]) for a, b in joining_links([sets[k] for k in rows], own, percent, blocks[rows] if low < high else None)]
+            # Components joined here are one for the task's other neighbourhoods too.
+            joined = np.arange(len(cell))
+            joined[before] = own
+            labels = joined[labels]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    more = cells.join(_shingle_sets(cells, docs, nodes), "node").groupBy("cell").applyInPandas(search, "a long, b long")
     final = _labelled(nodes, links.unionByName(more)).join(nodes.select("node", "first_id"), "node")
     smallest = final.groupBy("label").agg(F.min("first_id").alias("component_id"))
     groups = final.join(smallest, "label").select("node", "component_id")

@@ -115,15 +115,30 @@ def test_similar_groups_equal_brute_force(docs, rows, empty):
     assert jaccard.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_compared_in_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK", 4)
+    rng = random.Random(3)
+    rows = []
+    for family in range(3):
+        base = [f"w{family}-{k}" for k in range(60)]
+        for _ in range(25):
+            text = list(base)
+            for k in rng.sample(range(60), rng.randint(0, 3)):
+                text[k] = f"x{rng.random()}"
+            rows.append((len(rows), " ".join(text)))
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == brute_groups(rows, 75)
+
+
 def test_tree_search_loses_no_similar_point():
     rng = np.random.default_rng(2)
     base = rng.poisson(6, (40, 64))
     points = np.concatenate([base + rng.poisson(0.3, base.shape) for _ in range(5)])
-    a, b = jaccard.similar_points(points, np.arange(len(points)), 75)
+    found = {(q, r) for q, near in jaccard.similar_points(points, np.arange(len(points)), 75) for r in near.tolist()}
     sizes = points.sum(1)
     shared = np.minimum(points[:, None], points[None]).sum(-1)
     i, j = np.nonzero(np.triu(175 * shared >= 75 * (sizes[:, None] + sizes[None]), 1))
-    assert set(zip(a.tolist(), b.tolist(), strict=True)) == set(zip(i.tolist(), j.tolist(), strict=True))
+    assert found == set(zip(i.tolist(), j.tolist(), strict=True))
 
 
 def test_components_of_a_chain_a_star_and_a_pair(spark):
