@@ -289,7 +289,7 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sized = rest.groupBy("key").agg(
         F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles")
     )
-    mixed = cut_lineage(sized.where("least < most and rows > 2").drop("most"))
+    mixed = cut_lineage(sized.where("least < most").drop("most"))
     tasks = max(1, -(-(mixed.agg(F.sum("shingles")).first()[0] or 0) // SHINGLES_A_TASK))
     cells = cut_lineage(_cells(rest, mixed, tasks))
 

@@ -130,6 +130,18 @@ def test_similar_groups_compared_in_blocks_equal_brute_force(spark, monkeypatch)
     assert found == brute_groups(rows, 75)
 
 
+def test_similar_texts_are_found_beside_a_related_one(spark):
+    """Two similar texts whose first common neighbour is a third that only shares a passage."""
+    rows = []
+    for family in range(150):
+        base = [f"w{family}-{k}" for k in range(80)]
+        edited = base[:74] + [f"e{family}-{k}" for k in range(6)]
+        related = base[:30] + [f"r{family}-{k}" for k in range(50)]
+        rows += [(3 * family + k, " ".join(text)) for k, text in enumerate((base, edited, related))]
+    found = {r["doc_id"]: r["component_id"] for r in jaccard.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {d: d - 1 if d % 3 == 1 else d for d, _ in rows}
+
+
 def test_tree_search_loses_no_similar_point():
     rng = np.random.default_rng(2)
     base = rng.poisson(6, (40, 64))
