@@ -103,38 +103,43 @@ def page_blocks(html: str | None) -> tuple[list[tuple[int, str, bool]], list[str
     return [(xxhash.xxh64_intdigest(f"{path}\n{text}") - 2**63, text, article) for path, text, article in parser.blocks], parser.opened
 
 
-def main_text(html: str | None, template: set[int]) -> str:
-    """Blocks of the article, or of the page if it marks none, without those of the template."""
+def main_blocks(html: str | None) -> list[tuple[int, str]]:
+    """Token and text of the blocks of the article, or of the page if it marks none."""
     blocks, _ = page_blocks(html)
     if any(article for _, _, article in blocks):
         blocks = [b for b in blocks if b[2]]
-    return "\n".join(text for token, text, _ in blocks if token not in template)
+    return [(token, text) for token, text, _ in blocks]
+
+
+def main_text(html: str | None, template: set[int]) -> str:
+    """The main blocks of a page without those of the template."""
+    return "\n".join(text for token, text in main_blocks(html) if token not in template)
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and the text tokens of its ``template``, from ``host, page_id, html``."""
+    """``host`` and the text tokens of its ``template``, from ``host, page_id, html``.
+
+    Pages with the same main blocks are copies and count once, so an article
+    that a host serves under many addresses is no template.
+    """
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for host, page, html in zip(batch["host"], batch["page_id"], batch["html"], strict=True):
-                blocks, opened = page_blocks(html)
-                rows += [(host, page, token, True, n) for token, n in Counter(b[0] for b in blocks).items()]
-                rows += [(host, page, xxhash.xxh64_intdigest(path) - 2**63, False, n) for path, n in Counter(opened).items()]
-            yield pd.DataFrame(rows, columns=["host", "page_id", "token", "is_text", "n"])
-
-    page_type = pages.schema["page_id"].dataType.simpleString()
-    occurrences = pages.where("host <> ''").mapInPandas(tokens, f"host string, page_id {page_type}, token long, is_text boolean, n long")
-    # The occurrence vector of a token, as a fingerprint of its pages and counts.
-    vectors = occurrences.groupBy("host", "token", "is_text").agg(
-        F.bit_xor(F.xxhash64("page_id", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most")
-    )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all_pages")).where(F.col("all_pages") >= MIN_PAGES)
-    classes = vectors.where((F.col("pages") >= MIN_PAGES * MIN_SHARE) & (F.col("most") == 1)).join(sizes, "host").where(F.col("pages") >= MIN_SHARE * F.col("all_pages"))
+            for host, html in zip(batch["host"], batch["html"], strict=True):
+                found = [token for token, _ in main_blocks(html)]
+                content = xxhash.xxh64_intdigest(",".join(map(str, found))) - 2**63
+                # The row with a count of 0 stands for the page itself.
+                rows += [(host, content, 0, 0), *((host, content, token, n) for token, n in Counter(found).items())]
+            yield pd.DataFrame(rows, columns=["host", "content", "token", "n"])
+
+    occurrences = pages.where("host <> ''").select("host", "html").mapInPandas(tokens, "host string, content long, token long, n long")
+    spread = occurrences.distinct().groupBy("host", "token").agg(F.count("*").alias("contents"), F.max("n").alias("most"))
+    spread = cut_lineage(spread.where(F.col("contents") >= MIN_PAGES * MIN_SHARE))
+    sizes = spread.where((F.col("most") == 0) & (F.col("contents") >= MIN_PAGES)).select("host", F.col("contents").alias("all_contents"))
+    template = spread.where(F.col("most") == 1).join(sizes, "host").where(F.col("contents") >= MIN_SHARE * F.col("all_contents"))
     # At most 1 / MIN_SHARE times the blocks of a page pass for each host.
-    return classes.groupBy("host", "vector").agg(F.collect_list(F.when(F.col("is_text"), F.col("token"))).alias("tokens")).groupBy("host").agg(
-        F.flatten(F.collect_list("tokens")).alias("template")
-    ).where(F.size("template") > 0)
+    return template.groupBy("host").agg(F.collect_list("token").alias("template"))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -237,6 +237,15 @@ def test_main_text_without_boilerplate(spark):
     assert page_text.main_text(page.format(k=1), set()) == "Title & more\nFirst part here\npage 1\nRead on our site"
 
 
+def test_article_served_under_many_addresses_keeps_its_text(spark):
+    page = "<body><p>visit {k}</p><article><h1>{title}</h1><p>Its only part</p></article></body>"
+    copies = [(k, f"http://b.example/?from={k}", page.format(k=k, title="Copied")) for k in range(120)]
+    others = [(k, f"http://b.example/{k}", page.format(k=k, title=f"Other {k}").replace("only", str(k))) for k in range(120, 145)]
+    table = spark.createDataFrame(copies + others, "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.extract_main_text(table).collect()}
+    assert found[7] == "Copied\nIts only part" and found[129] == "Other 129\nIts 129 part"
+
+
 def test_attention_probabilities_add_up_and_see_no_later_token():
     rng = np.random.default_rng(1)
     tokens = np.tile([2, 3, 4, 5, 1], 400)
