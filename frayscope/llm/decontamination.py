@@ -2,36 +2,39 @@
 
 A seed is a fixed mask over a window of words that ignores some positions, so
 two windows still hash alike when words at these positions were replaced. The
-seeds of all benchmark items are joined with those of all documents. Around a
-hit, the item is laid over the document at the same shift (and at shifts of
-other hits nearby, for inserted or lost words) and its matching words are
-counted.
+seeds of all documents are looked up among those of the benchmark items. At a
+hit, the item is laid over the document at the same shift, and the item's words
+that match there are noted. Matches at other shifts nearby are joined, for
+inserted or lost words.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frayscope.llm.common import cut_lineage, word_hashes
 
-#: Word positions that each mask looks at; the others are free.
-MASKS = [(0, 1, 3, 6, 7, 8), (0, 2, 4, 5, 7, 8)]
+#: Word positions that each mask looks at; the others are free. Wherever 60 % of
+#: ``SPAN`` or more words are in place, at least one mask fits somewhere.
+MASKS = [(0, 1, 2), (0, 1, 3), (0, 1, 4), (0, 2, 3)]
+#: Items of fewer words are not searched.
 SPAN = 9
-#: Hits whose shifts differ by at most this many words belong together.
+#: Matches whose shifts differ by at most this many words belong together.
 SLACK = 3
+#: Shifts are compared within regions of twice so many words.
+REACH = 64
 #: Rows up to which a join side is sent to every task.
 SMALL_ROWS = 1_000_000
 
 
-def _seeds(words: Column) -> Column:
-    """All seeds of a text: position and hash, for each mask."""
-    starts = F.when(F.size(words) >= SPAN, F.sequence(F.lit(0), F.size(words) - SPAN)).otherwise(F.expr("cast(array() as array<int>)"))
-
-    def masked(number: int) -> Column:
-        return F.transform(starts, lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(number), *[F.get(words, i + k) for k in MASKS[number]]).alias("seed")))
-
-    return F.concat(*map(masked, range(len(MASKS))))
+def _seeds(masks: list[tuple[int, ...]]) -> Column:
+    """Hashes of the masked ``words`` from position ``at`` on; null where a mask passes the end."""
+    return F.array(*[
+        F.when(F.col("at") + mask[-1] < F.size("words"), F.xxhash64(F.lit(str(mask)), *[F.get("words", F.col("at") + k) for k in mask])) for mask in masks
+    ])
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -39,36 +42,57 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= SMALL_ROWS else df
 
 
+def _matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, version, item_id, n_words, shift`` of every hit, and the ``places`` of the item's words that match there."""
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= SPAN).distinct()
+    items = cut_lineage(items.withColumn("item", F.monotonically_increasing_id()))
+    placed = items.select("item", "words", F.posexplode("words").alias("at", "word"))
+    item_seeds = placed.select("item", F.size("words").alias("n_words"), F.col("at").alias("item_at"), F.explode(_seeds(MASKS)).alias("seed")).where("seed is not null")
+    item_seeds = cut_lineage(item_seeds)
+    # A large benchmark is searched in parts that fit into every task.
+    parts = max(1, -(-item_seeds.count() // SMALL_ROWS))
+
+    hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), word_hashes(F.col("text")).alias("words"))
+    windows = hashed.select("doc_id", "version", "words", F.posexplode("words").alias("at", "word"))
+    windows = windows.select("doc_id", "version", "words", "at", F.explode(_seeds(MASKS)).alias("seed"))
+    shift = F.col("at") - F.col("item_at")
+
+    def search(part: int) -> DataFrame:
+        def own(df: DataFrame) -> DataFrame:
+            return F.broadcast(df.where(F.pmod(F.xxhash64("item"), F.lit(parts)) == part))
+
+        hits = windows.join(own(item_seeds), "seed").select(
+            "doc_id", "version", "item", "n_words", shift.alias("shift"),
+            F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.col("n_words") + F.least(shift, F.lit(0))).alias("beside"),
+        )
+        return hits.join(own(items.select("item", "item_id", "words")), "item")
+
+    places = F.filter(F.sequence(F.lit(0), F.col("n_words") - 1), lambda k: F.get("beside", k + F.least("shift", F.lit(0))) == F.get("words", k))
+    return reduce(DataFrame.unionByName, map(search, range(parts))).select("doc_id", "version", "item", "item_id", "n_words", "shift", places.alias("places"))
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6) -> DataFrame:
-    """Documents that hold at least ``min_share`` of an item's words in place.
+    """Documents that hold ``min_share`` (0.6 or more) of an item's words in place.
 
     One row per document and item: ``doc_id, item_id, n_words`` (of the item),
-    ``n_matched``. Null and empty texts match nothing, and neither do items of
-    fewer than ``SPAN`` words. Rows with equal id and text count once.
+    ``n_matched``. Items of fewer than ``SPAN``
+    words are not searched. Null and empty texts match nothing. Rows with equal
+    id and text count once.
     """
-    items = cut_lineage(benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") >= SPAN).distinct())
-    item_seeds = items.select("item_id", F.explode(_seeds(F.col("item"))).alias("s")).select("item_id", "s.seed", F.col("s.at").alias("item_at"))
-    item_seeds = cut_lineage(item_seeds)
-    versioned = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    hashed = versioned.select("doc_id", "version", word_hashes(F.col("text")).alias("words"))
-    doc_seeds = hashed.select("doc_id", "version", F.explode(_seeds(F.col("words"))).alias("s")).select("doc_id", "version", "s.seed", "s.at")
-    hits = doc_seeds.join(_small(item_seeds, item_seeds.count()), "seed").select("doc_id", "version", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
-    hits = cut_lineage(hits.groupBy("doc_id", "version", "item_id").agg(F.collect_set("shift").alias("shifts")))
-
-    candidates = hits.join(_small(items, items.count()), hits["item_id"].eqNullSafe(items["item_id"])).select(
-        hits["doc_id"].alias("_id"), hits["version"].alias("_of"), hits["item_id"], "shifts", "item"
-    )
-    texts = versioned.join(_small(candidates, hits.count()), (F.col("version") == F.col("_of")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    pairs = texts.select("doc_id", "item_id", "shifts", "item", word_hashes(F.col("text")).alias("words"))
-
-    def matched(shift: Column) -> Column:
-        near = F.filter("shifts", lambda s: F.abs(s - shift) <= SLACK)
-        return F.size(F.filter(F.sequence(F.lit(0), F.size("item") - 1), lambda k: F.exists(near, lambda s: F.get("words", k + s) == F.get("item", k))))
-
-    counted = pairs.select("doc_id", "item_id", F.size("item").alias("n_words"), F.array_max(F.transform("shifts", matched)).alias("n_matched"))
-    return counted.where(F.col("n_matched") >= min_share * F.col("n_words")).groupBy("doc_id", "item_id").agg(
-        F.max("n_words").alias("n_words"), F.max("n_matched").alias("n_matched")
-    )
+    key = ["doc_id", "version", "item", "item_id", "n_words"]
+    # Regions overlap by half, so that shifts within reach meet in one.
+    region = F.floor(F.col("shift") / REACH)
+    regions = _matches(docs, benchmark).select("*", F.explode(F.array(region, region + 1)).alias("region"))
+    grouped = regions.groupBy(*key, "region").agg(F.collect_set(F.struct("shift", "places")).alias("found"))
+
+    def joined(found: Column) -> Column:
+        return F.array_distinct(F.flatten(F.transform(found, lambda f: f["places"])))
+
+    near = F.transform("found", lambda f: joined(F.filter("found", lambda g: F.abs(g["shift"] - f["shift"]) <= SLACK)))
+    unions = grouped.select(*key, F.explode(near).alias("places"))
+    unions = unions.select(*key, F.size("places").alias("n_matched"))
+    enough = (F.col("n_matched") >= min_share * F.col("n_words"))
+    return unions.where(enough).groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("n_matched").alias("n_matched"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -174,6 +175,26 @@ def test_passages_are_found_with_replaced_and_lost_words(spark, docs, empty):
     assert decontamination.find_benchmark_passages(empty, benchmark).count() == 0
 
 
+def test_every_passage_with_enough_words_in_place_has_a_seed():
+    # Longer passages hold a part of 9 to 17 words with at least the same share in place.
+    for n in range(decontamination.SPAN, 2 * decontamination.SPAN):
+        for kept in itertools.combinations(range(n), math.ceil(0.6 * n)):
+            places = set(kept)
+            assert any(all(at + k in places for k in mask) for mask in decontamination.MASKS for at in kept), (n, kept)
+
+
+def test_passages_with_many_replaced_words_are_found(spark):
+    rng = random.Random(12)
+    items = [[f"w{rng.randrange(10**6)}" for _ in range(n)] for n in (15, 20, 27, 40) for _ in range(10)]
+    texts = []
+    for k, item in enumerate(items):
+        changed = set(range(3 - k % 2, len(item), 4 - k % 2)) if k % 10 < 4 else set(rng.sample(range(len(item)), int(0.4 * len(item))))
+        texts.append((k, " ".join(["before", *("other" if i in changed else w for i, w in enumerate(item)), "after"]), "en", ""))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_passages(spark.createDataFrame(texts, SCHEMA), benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k in range(len(items))]
+
+
 def test_rule_statistics_and_verdicts(spark, docs, rows, empty):
     text = "a b c d e f g h x a b c d e f g h\n# $\n# $\n\n"
     stats = dict(zip(quality.STATISTICS, quality.rule_statistics(text), strict=True))
