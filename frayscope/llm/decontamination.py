@@ -5,7 +5,7 @@ two windows still hash alike when words at these positions were replaced. The
 seeds of all documents are looked up among those of the benchmark items. At a
 hit, the item is laid over the document at the same shift, and the item's words
 that match there are noted. Matches at other shifts nearby are joined, for
-inserted or lost words.
+inserted or lost words and for items that other text splits.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ MASKS = [(0, 1, 2), (0, 1, 3), (0, 1, 4), (0, 2, 3)]
 SPAN = 9
 #: Matches whose shifts differ by at most this many words belong together.
 SLACK = 3
-#: Shifts are compared within regions of twice so many words.
-REACH = 64
+#: The same for stretches of at least ``STRETCH`` matching words.
+REACH, STRETCH = 64, 5
+#: So many words of an item, within a window of so many, are a quote of it.
+QUOTE, QUOTE_WINDOW = 13, 16
 #: Rows up to which a join side is sent to every task.
 SMALL_ROWS = 1_000_000
 
@@ -72,10 +74,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.6) -> DataFrame:
-    """Documents that hold ``min_share`` (0.6 or more) of an item's words in place.
+    """Documents that hold ``min_share`` (0.6 or more) of an item's words in place, or quote it.
 
     One row per document and item: ``doc_id, item_id, n_words`` (of the item),
-    ``n_matched``. Items of fewer than ``SPAN``
+    ``n_matched``. A quote is ``QUOTE`` words of the item in place within
+    ``QUOTE_WINDOW``, however long the item is. Items of fewer than ``SPAN``
     words are not searched. Null and empty texts match nothing. Rows with equal
     id and text count once.
     """
@@ -89,9 +92,11 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_share: fl
         return F.array_distinct(F.flatten(F.transform(found, lambda f: f["places"])))
 
     near = F.transform("found", lambda f: joined(F.filter("found", lambda g: F.abs(g["shift"] - f["shift"]) <= SLACK)))
-    unions = grouped.select(*key, F.explode(near).alias("places"))
-    unions = unions.select(*key, F.size("places").alias("n_matched"))
-    enough = (F.col("n_matched") >= min_share * F.col("n_words"))
+    stretches = joined(F.filter("found", lambda f: F.size(f["places"]) >= STRETCH))
+    unions = grouped.select(*key, F.explode(F.array_distinct(F.concat(near, F.array(stretches)))).alias("places"))
+    unions = unions.select(*key, F.size("places").alias("n_matched"), F.array_sort("places").alias("places"))
+    quoted = F.exists(F.sequence(F.lit(0), F.size("places")), lambda k: F.get("places", k + QUOTE - 1) - F.get("places", k) < QUOTE_WINDOW)
+    enough = (F.col("n_matched") >= min_share * F.col("n_words")) | quoted
     return unions.where(enough).groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("n_matched").alias("n_matched"))
 
 

@@ -195,6 +195,20 @@ def test_passages_with_many_replaced_words_are_found(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k in range(len(items))]
 
 
+def test_quotes_and_split_passages_are_found(spark):
+    item, other = [f"a{k}" for k in range(59)], [f"b{k}" for k in range(16)]
+    texts = [
+        ["x", *item[11:41], "y"],
+        [*other[:8], *(f"c{k}" for k in range(20)), *other[8:]],
+        [*item[:12], "x"],
+        [*other[:8], "x"],
+    ]
+    docs = spark.createDataFrame([(k, " ".join(t), "en", "") for k, t in enumerate(texts)], SCHEMA)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(other))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["n_matched"] for r in decontamination.find_benchmark_passages(docs, benchmark).collect()}
+    assert found == {(0, 1): 30, (1, 2): 16}
+
+
 def test_rule_statistics_and_verdicts(spark, docs, rows, empty):
     text = "a b c d e f g h x a b c d e f g h\n# $\n# $\n\n"
     stats = dict(zip(quality.STATISTICS, quality.rule_statistics(text), strict=True))
