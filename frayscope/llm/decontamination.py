@@ -20,7 +20,9 @@ from frayscope.llm.common import cut_lineage, word_hashes
 #: Word positions that each mask looks at; the others are free. Wherever 60 % of
 #: ``SPAN`` or more words are in place, at least one mask fits somewhere.
 MASKS = [(0, 1, 2), (0, 1, 3), (0, 1, 4), (0, 2, 3)]
-#: Items of fewer words are not searched.
+#: For items that are shorter than any mask.
+SHORT_MASKS = [(0,), (0, 1)]
+#: Items of fewer words must match whole.
 SPAN = 9
 #: Matches whose shifts differ by at most this many words belong together.
 SLACK = 3
@@ -46,17 +48,19 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
 
 def _matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, version, item_id, n_words, shift`` of every hit, and the ``places`` of the item's words that match there."""
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= SPAN).distinct()
+    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
     items = cut_lineage(items.withColumn("item", F.monotonically_increasing_id()))
+    short = [m for m in SHORT_MASKS if not items.where(F.size("words") == len(m)).isEmpty()]
     placed = items.select("item", "words", F.posexplode("words").alias("at", "word"))
-    item_seeds = placed.select("item", F.size("words").alias("n_words"), F.col("at").alias("item_at"), F.explode(_seeds(MASKS)).alias("seed")).where("seed is not null")
+    seeds = F.when(F.size("words") > len(SHORT_MASKS), _seeds(MASKS)).otherwise(F.filter(_seeds(SHORT_MASKS), lambda s: s.isNotNull()))
+    item_seeds = placed.select("item", F.size("words").alias("n_words"), F.col("at").alias("item_at"), F.explode(seeds).alias("seed")).where("seed is not null")
     item_seeds = cut_lineage(item_seeds)
     # A large benchmark is searched in parts that fit into every task.
     parts = max(1, -(-item_seeds.count() // SMALL_ROWS))
 
     hashed = docs.select("doc_id", F.xxhash64("text").alias("version"), word_hashes(F.col("text")).alias("words"))
     windows = hashed.select("doc_id", "version", "words", F.posexplode("words").alias("at", "word"))
-    windows = windows.select("doc_id", "version", "words", "at", F.explode(_seeds(MASKS)).alias("seed"))
+    windows = windows.select("doc_id", "version", "words", "at", F.explode(_seeds(MASKS + short)).alias("seed"))
     shift = F.col("at") - F.col("item_at")
 
     def search(part: int) -> DataFrame:
@@ -79,13 +83,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_share: fl
     One row per document and item: ``doc_id, item_id, n_words`` (of the item),
     ``n_matched``. A quote is ``QUOTE`` words of the item in place within
     ``QUOTE_WINDOW``, however long the item is. Items of fewer than ``SPAN``
-    words are not searched. Null and empty texts match nothing. Rows with equal
+    words must match whole. Null and empty texts match nothing. Rows with equal
     id and text count once.
     """
     key = ["doc_id", "version", "item", "item_id", "n_words"]
     # Regions overlap by half, so that shifts within reach meet in one.
     region = F.floor(F.col("shift") / REACH)
-    regions = _matches(docs, benchmark).select("*", F.explode(F.array(region, region + 1)).alias("region"))
+    matches = _matches(docs, benchmark).where((F.col("n_words") >= SPAN) | (F.size("places") == F.col("n_words")))
+    regions = matches.select("*", F.explode(F.array(region, region + 1)).alias("region"))
     grouped = regions.groupBy(*key, "region").agg(F.collect_set(F.struct("shift", "places")).alias("found"))
 
     def joined(found: Column) -> Column:

@@ -209,6 +209,14 @@ def test_quotes_and_split_passages_are_found(spark):
     assert found == {(0, 1): 30, (1, 2): 16}
 
 
+def test_short_items_are_found_whole(spark):
+    items = ["photosynthesis", "who won", "what is the capital of peru", "a b c d e f g h"]
+    texts = [f"so {item} then" for item in items] + ["who has won", "what is the capital of chile", "a b c d e f g x", "a b c d e f g"]
+    docs = spark.createDataFrame([(k, t, "en", "") for k, t in enumerate(texts)], SCHEMA)
+    found = decontamination.find_benchmark_passages(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(k, k) for k in range(4)]
+
+
 def test_rule_statistics_and_verdicts(spark, docs, rows, empty):
     text = "a b c d e f g h x a b c d e f g h\n# $\n# $\n\n"
     stats = dict(zip(quality.STATISTICS, quality.rule_statistics(text), strict=True))
