@@ -41,8 +41,9 @@ ENCODINGS = {
     "url base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 _ORDERS = [{c: k for k, c in enumerate(letters)} for letters in ENCODINGS.values()]
-#: P-values are counted in so many steps to find the cut of each length class.
-STEPS = 1000
+#: P-values are counted in steps of their logarithm, so many to a factor of e, to
+#: find the cut of each length class. Values below ``LEAST`` share the first step.
+STEPS, LEAST = 50, 1e-300
 
 
 def _tail(z: float) -> float:
@@ -98,6 +99,10 @@ def _length_class(span: Column) -> Column:
     return F.floor(F.log2((span["end"] - span["start"]).cast("double"))).cast("int")
 
 
+def _step(p: Column) -> Column:
+    return F.ceil(F.log(F.greatest(p, F.lit(LEAST))) * STEPS).cast("int")
+
+
 def scan_secrets(docs: DataFrame, lost_secrets: float = 0.05) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end; code points, end exclusive) of every document.
 
@@ -114,28 +119,28 @@ def scan_secrets(docs: DataFrame, lost_secrets: float = 0.05) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scanned = cut_lineage(docs.select("doc_id", "text").mapInPandas(scan, f"doc_id {id_type}, spans array<struct<kind: int, start: int, end: int, p: double>>"))
     tested = scanned.select(F.explode(F.filter("spans", lambda s: s["kind"] == 3)).alias("s"))
-    steps = tested.groupBy(_length_class(F.col("s")).alias("length"), F.floor(F.col("s.p") * STEPS).alias("step")).count().collect()
+    steps = tested.groupBy(_length_class(F.col("s")).alias("length"), _step(F.col("s.p")).alias("step")).count().collect()
     cuts = rejection_cuts([(r["length"], r["step"], r["count"]) for r in steps], lost_secrets)
-    cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]) if cuts else F.create_map(F.lit(0), F.lit(0.0))
+    cut = F.create_map(*[F.lit(x) for pair in cuts.items() for x in pair]) if cuts else F.create_map(F.lit(0), F.lit(0))
     names = F.array(*map(F.lit, KINDS))
-    kept = F.filter("spans", lambda s: (s["kind"] < 3) | (s["p"] >= F.coalesce(F.try_element_at(cut, _length_class(s)), F.lit(0.0))))
+    kept = F.filter("spans", lambda s: (s["kind"] < 3) | (_step(s["p"]) > F.try_element_at(cut, _length_class(s))))
     return scanned.select("doc_id", F.transform(kept, lambda s: F.struct(F.get(names, s["kind"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("spans"))
 
 
-def rejection_cuts(counts: list[tuple[int, int, int]], rate: float) -> dict[int, float]:
-    """Benjamini-Hochberg for each length class: the p-value below which randomness is rejected.
+def rejection_cuts(counts: list[tuple[int, int, int]], rate: float) -> dict[int, int]:
+    """Benjamini-Hochberg for each length class: the last step of p-values at which randomness is rejected.
 
-    ``counts`` has the length class, the step of the p-value (0 to ``STEPS``)
+    ``counts`` has the length class, the step of the p-value's logarithm
     and how many tokens fall there.
     """
     cuts = {}
     for length in {c[0] for c in counts}:
         steps = sorted((step, n) for at, step, n in counts if at == length)
-        total, below, cut = sum(n for _, n in steps), 0, 0.0
+        total, below, cut = sum(n for _, n in steps), 0, steps[0][0] - 1
         for step, n in steps:
             below += n
-            if (step + 1) / STEPS <= rate * below / total:
-                cut = (step + 1) / STEPS
+            if math.exp(step / STEPS) <= rate * below / total:
+                cut = step
         cuts[length] = cut
     return cuts
 

@@ -268,6 +268,15 @@ def test_secrets_of_each_kind(spark):
     assert found[1][3][1] == random_token
 
 
+def test_ordinary_tokens_beside_many_random_ids_are_no_secrets(spark):
+    rng = random.Random(13)
+    ids = [(k, "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=40))) for k in range(2000)]
+    slugs = [(5000, "see aaaa-bbbb-aaaa-bbbb-aaaa-bbbb-aaaa-2024"), (5001, "page-zzzz-zzzz-zzzz-zzzz-zzzz-zzzz-zzzz-1")]
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_secrets(spark.createDataFrame(ids + slugs, "doc_id long, text string")).collect()}
+    assert found[5000] == found[5001] == []
+    assert sum(len(found[k]) for k, _ in ids) > 1900
+
+
 def test_main_text_without_boilerplate(spark):
     page = (
         "<html><head><title>t</title><script>x='</p>'</script></head><body><nav>menu</nav><div class='cookie-notice'>ok?</div><article><h1>Title &amp; more</h1>"
