@@ -1,12 +1,9 @@
 """Main text of web pages, with the template of each host deduced from its pages.
 
-Every page is read as a sequence of tokens: opened containers, and blocks of
-text with the containers around them. Tokens of one host that occur on exactly
-the same pages form an equivalence class. A class is valid when its tokens
-occur once a page and on most pages of the host; the class of all pages is the
-frame, and classes of fewer pages nest in it as optional parts. Text blocks of
-valid classes belong to the template. What remains are the slots, and the main
-text is what the slots of the article hold.
+Every page is read as blocks of text with the containers around them. A block
+that occurs once a page, on most of the different pages of a host, belongs to
+the host's template. The main text is what remains of the article, or of the
+page if it marks none.
 
 Containers that state their purpose (menus, forms, adverts, reader comments,
 ...) are left out on every page, also on hosts with too few pages for a
@@ -27,7 +24,7 @@ from pyspark.sql import functions as F
 
 from frayscope.llm.common import cut_lineage
 
-#: Pages of a host, and the share of them, that a template class needs.
+#: Pages of a host, and the share of them, that a template block needs.
 MIN_PAGES, MIN_SHARE = 20, 0.8
 SMALL_ROWS = 1_000_000
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
@@ -51,7 +48,6 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, bool, bool]] = []
         self.parts: list[str] = []
         self.blocks: list[tuple[str, str, bool]] = []
-        self.opened: list[str] = []
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
@@ -75,7 +71,6 @@ class _Blocks(HTMLParser):
         out = out or tag in LEFT_OUT or bool(words & PURPOSES) and tag not in ("html", "body", "article", "main")
         out = out or not article and (tag == "header" or bool(words & HEADERS))
         self.open.append((tag, out, article or tag in ("article", "main") or "main" in words))
-        self.opened.append("/".join(name for name, _, _ in self.open))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -94,18 +89,18 @@ class _Blocks(HTMLParser):
         self.parts.append(data)
 
 
-def page_blocks(html: str | None) -> tuple[list[tuple[int, str, bool]], list[str]]:
-    """Text blocks (token, text, whether in the article) outside left-out containers, and the opened containers."""
+def page_blocks(html: str | None) -> list[tuple[int, str, bool]]:
+    """Text blocks (token, text, whether in the article) outside left-out containers."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return [(xxhash.xxh64_intdigest(f"{path}\n{text}") - 2**63, text, article) for path, text, article in parser.blocks], parser.opened
+    return [(xxhash.xxh64_intdigest(f"{path}\n{text}") - 2**63, text, article) for path, text, article in parser.blocks]
 
 
 def main_blocks(html: str | None) -> list[tuple[int, str]]:
     """Token and text of the blocks of the article, or of the page if it marks none."""
-    blocks, _ = page_blocks(html)
+    blocks = page_blocks(html)
     if any(article for _, _, article in blocks):
         blocks = [b for b in blocks if b[2]]
     return [(token, text) for token, text, _ in blocks]
