@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from frayscope.sources.storage import storage_root
+
 #: ASCII white space: space and \t \n \v \f \r.
 SPACES = " \t\n\x0b\x0c\r"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -20,12 +20,12 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """The same rows, computed once and stored in the shared checkpoint folder.
 
-    The folder is the session's ``spark.checkpoint.dir``; only a session
-    without one gets a temporary folder.
+    The folder is the session's ``spark.checkpoint.dir``, or one in the
+    warehouse for a session without it.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(df.sparkSession.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(f"{storage_root(df.sparkSession)}/checkpoints")
     return df.checkpoint()
 
 

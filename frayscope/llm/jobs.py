@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from frayscope.llm import byte_bpe, decontamination, jaccard, language_model, line_dedup, page_text, quality, secret_scan, sharding
+from frayscope.llm import byte_bpe, decontamination, hard_negatives, jaccard, language_model, line_dedup, page_text, quality, secret_scan, sentence_pieces, sharding, whitening
 from frayscope.llm.common import table
+from frayscope.llm.vectors import grid_vector, usable
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
@@ -62,3 +63,22 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language-model score of every document, beside that of a word-frequency base."""
     return language_model.score_documents(table(spark, data_dir, "documents"), byte_bpe.read_ranks(tokenizer_file()))
+
+
+def piece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's SentencePiece ids and of their decoding."""
+    vocabulary = sentence_pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
+    return sentence_pieces.token_digests(sentence_pieces.encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary), vocabulary)
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened coordinates of every usable embedding."""
+    return whitening.whiten_embeddings(table(spark, data_dir, "embeddings"))
+
+
+def mine_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh is taken for
+    mislabelled by one class, so that near rows of other labels exist."""
+    vectors = table(spark, data_dir, "embeddings").where(usable(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(vectors.select("vec_id", label.alias("label"), grid_vector(F.col("embedding")).alias("x")), F.col("vec_id") % 50 == 0)
