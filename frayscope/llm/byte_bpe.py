@@ -4,7 +4,7 @@ Texts are cut into pieces by the split pattern. The distinct new pieces of a
 batch form one small corpus: an inverted index from merged token to the
 positions where its pair stands gives the lowest rank, which is applied at all
 of its positions, touching only the two neighbouring pairs of each. Encoded
-pieces are remembered by the task, so a piece is merged once and not once a
+pieces are remembered by the worker, so a piece is merged once and not once a
 text.
 """
 
@@ -15,14 +15,18 @@ import heapq
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from frayscope.llm import token_columns
+from frayscope.llm.token_columns import ID, with_token_ids
 
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Encoded pieces that a task remembers before it starts afresh.
+#: Encoded pieces that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 
 
@@ -106,65 +110,53 @@ class ByteBpe:
         self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
         self.pattern, self.known = regex.compile(pattern), {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
-        """Token ids of each text; a missing text has none."""
+    def pack(self, texts: list[str | None]) -> list[bytes]:
+        """Packed ids of each text; a missing text has none."""
         cut = [self.pattern.findall(text or "") for text in texts]
         new = list({piece for pieces in cut for piece in pieces if piece not in self.known})
         if new:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 new = list({piece for pieces in cut for piece in pieces})
-            self.known.update(zip(new, replay_merges([p.encode("utf-8", "replace") for p in new], self.ranks, self.tokens), strict=True))
-        return [[i for piece in pieces for i in self.known[piece]] for pieces in cut]
+            ids = replay_merges([p.encode("utf-8", "replace") for p in new], self.ranks, self.tokens)
+            self.known.update((piece, np.array(i, ID).tobytes()) for piece, i in zip(new, ids, strict=True))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+    def encode(self, texts: Iterable[str | None]) -> list[list[int]]:
+        """Token ids of each text; a missing text has none."""
+        return [np.frombuffer(packed, ID).tolist() for packed in self.pack(list(texts))]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-def _type(docs: DataFrame, column: str) -> str:
-    return f"`{column}` {docs.schema[column].dataType.simpleString()}"
-
-
-def encode_documents(docs: DataFrame, ranks: dict[bytes, int], rows: int = 500) -> DataFrame:
+def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``docs`` with ``text`` replaced by ``token_ids``; a null or empty text has an empty array.
 
-    Texts are encoded whole, ``rows`` of them at a time. An input column named
-    ``token_ids`` is replaced.
+    Texts are encoded whole. An input column named ``token_ids`` is replaced.
     """
-    carried = [c for c in docs.columns if c not in ("text", "token_ids")]
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = ByteBpe(shared.value)
-        for batch in batches:
-            for k in range(0, len(batch), rows):
-                part = batch.iloc[k : k + rows]
-                yield part[carried].assign(token_ids=bpe.encode(part["text"]))
+    return with_token_ids(docs, ByteBpe(ranks))
 
-    return docs.select(*carried, "text").mapInPandas(encode, ", ".join([*(_type(docs, c) for c in carried), "token_ids array<int>"]))
 
-
-def decode_documents(encoded: DataFrame, ranks: dict[bytes, int], rows: int = 500) -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``encoded`` with the bytes of its ``token_ids`` in ``decoded``; null ids give null."""
-    columns = [c for c in encoded.columns if c != "decoded"]
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+    kept = encoded.drop("decoded")
+    names = [*kept.columns, "decoded"]
+    shared = encoded.sparkSession.sparkContext.broadcast(ByteBpe(ranks))
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = ByteBpe(shared.value)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(0, len(batch), rows):
-                part = batch.iloc[k : k + rows]
-                yield part.assign(decoded=[None if ids is None else bpe.decode(ids.tolist()) for ids in part["token_ids"]])
+            decoded = [None if ids is None else shared.value.decode(ids) for ids in batch.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], names)
+
+    return kept.mapInArrow(decode, StructType([*kept.schema, StructField("decoded", BinaryType())]))
+
 
-    return encoded.select(*columns).mapInPandas(decode, ", ".join([*(_type(encoded, c) for c in columns), "decoded binary"]))
+def id_text(ids: np.ndarray) -> bytes:
+    """Decimal ids joined by blanks."""
+    return " ".join(map(str, ids.tolist())).encode()
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Per document: token count, and digests of its ids and of the bytes decoded from them."""
-    decoded = decode_documents(encode_documents(docs.select("doc_id", "text"), ranks), ranks)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return token_columns.token_digests(encode_documents(docs.select("doc_id", "text"), ranks), id_text, ByteBpe(ranks).decode)

@@ -68,7 +68,7 @@ def score_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's SentencePiece ids and of their decoding."""
     vocabulary = sentence_pieces.read_vocabulary(tokenizer_file("piece_bpe_32k.model"))
-    return sentence_pieces.token_digests(sentence_pieces.encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary), vocabulary)
+    return sentence_pieces.digest_documents(table(spark, data_dir, "documents"), vocabulary)
 
 
 def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

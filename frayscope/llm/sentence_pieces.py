@@ -2,7 +2,7 @@
 
 SentencePiece marks white space with a character of its own. No piece of the
 models read here continues after a letter into such a mark, so a text's pieces
-are those of its marked words, each on its own. Every task keeps a table from
+are those of its marked words, each on its own. A worker keeps a table from
 marked word to ids, segments each distinct word once and joins the ids back by
 the words' positions.
 """
@@ -10,25 +10,22 @@ the words' positions.
 from __future__ import annotations
 
 import codecs
-import hashlib
 import heapq
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import add
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+
+from frayscope.llm.token_columns import ID, token_digests, with_token_ids
 
 #: How SentencePiece marks white space.
 MARK = "▁"
-#: Marked words that a task remembers before it starts afresh, and their greatest length.
+#: Marked words that a worker remembers before it starts afresh, and their greatest length.
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 200
-ID = np.dtype("<u4")
 
 # Each byte that is no part of a character decodes to one replacement character.
 codecs.register_error("replace_byte", lambda error: ("�", error.start + 1))
@@ -76,7 +73,7 @@ def read_vocabulary(path: str) -> Vocabulary:
 
 
 class PieceTable:
-    """The distinct marked words a task has met, each with its packed ids."""
+    """The distinct marked words a worker has met, each with its packed ids."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary, self.known = vocabulary, {}
@@ -123,6 +120,12 @@ class PieceTable:
             known.update((word, ids) for word, ids in new.items() if len(word) <= LONGEST_REMEMBERED)
         return self.ends[0] + packed + self.ends[1]
 
+    def pack(self, texts: list[str | None]) -> list[bytes]:
+        return [self.encode(text) for text in texts]
+
+    def decode_bytes(self, ids: list[int]) -> bytes:
+        return self.decode(ids).encode()
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids: without begin and end, and without the mark put in front."""
         surfaces, silent = self.vocabulary.surfaces, self.silent
@@ -133,52 +136,20 @@ class PieceTable:
         return text[1:] if runs and runs[0] and runs[0][0] in self.marked else text
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for k in range(0, batch.num_rows, rows):
-            yield batch.slice(k, rows)
-
-
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, rows: int = 500) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``docs`` with ``text`` replaced by ``token_ids``, begin and end ids included.
 
-    A null or empty text has these two alone. Texts are encoded whole, ``rows``
-    of them at a time; repeated rows are encoded each. An input column named
-    ``token_ids`` is replaced.
+    A null or empty text has these two alone. Texts are encoded whole; repeated
+    rows are encoded each. An input column named ``token_ids`` is replaced.
     """
-    carried = [c for c in docs.columns if c not in ("text", "token_ids")]
-    schema = StructType([*(docs.schema[c] for c in carried), StructField("token_ids", ArrayType(IntegerType()))])
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(shared.value)
-        for batch in _slices(batches, rows):
-            packed = [table.encode(text) for text in batch.column(batch.num_columns - 1).to_pylist()]
-            ends = np.cumsum([0, *map(len, packed)]) // ID.itemsize
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), ID).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*carried, "token_ids"])
-
-    return docs.select(*[f"`{c}`" for c in carried], "text").mapInArrow(encode, schema)
-
-
-def token_digests(encoded: DataFrame, vocabulary: Vocabulary, rows: int = 500) -> DataFrame:
-    """Per row of ``doc_id`` and ``token_ids``: the number of ids, a digest of
-    them as little-endian 32-bit integers, and one of the text they decode to."""
-    schema = StructType([encoded.schema["doc_id"], StructField("n_tokens", LongType()), *(StructField(c, StringType()) for c in ("ids_sha256", "decoded_sha256"))])
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(shared.value)
-        for batch in _slices(batches, rows):
-            ids = [row.values.to_numpy() for row in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0),
-                    pa.array([len(row) for row in ids], pa.int64()),
-                    pa.array([hashlib.sha256(row.astype(ID).tobytes()).hexdigest() for row in ids], pa.string()),
-                    pa.array([hashlib.sha256(table.decode(row.tolist()).encode()).hexdigest() for row in ids], pa.string()),
-                ],
-                schema.fieldNames(),
-            )
-
-    return encoded.select("doc_id", "token_ids").mapInArrow(digest, schema)
+    return with_token_ids(docs, PieceTable(vocabulary))
+
+
+def id_bytes(ids: np.ndarray) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return ids.astype(ID).tobytes()
+
+
+def digest_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per document: token count, and digests of its ids and of the text decoded from them."""
+    return token_digests(encode_documents(docs.select("doc_id", "text"), vocabulary), id_bytes, PieceTable(vocabulary).decode_bytes)

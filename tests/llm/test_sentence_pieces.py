@@ -47,12 +47,11 @@ def test_documents_round_trip(spark, model, library):
     vocabulary = sp.read_vocabulary(model)
     rows = [(k, text, "en") for k, text in enumerate([*ODD, None, ODD[3]])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
-    encoded = sp.encode_documents(docs, vocabulary, rows=5)
-    assert encoded.columns == ["doc_id", "token_ids"]
-    found = {r["doc_id"]: r for r in sp.token_digests(encoded, vocabulary, rows=4).collect()}
+    assert sp.encode_documents(docs, vocabulary).columns == ["doc_id", "token_ids"]
+    found = {r["doc_id"]: r for r in sp.digest_documents(docs, vocabulary).collect()}
     for k, text, _ in rows:
         ids = library.encode(text or "", add_bos=True, add_eos=True)
         assert found[k]["n_tokens"] == len(ids)
         assert found[k]["ids_sha256"] == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert found[k]["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
-    assert sp.token_digests(sp.encode_documents(docs.limit(0), vocabulary), vocabulary).collect() == []
+    assert sp.digest_documents(docs.limit(0), vocabulary).collect() == []
