@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import heapq
-from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -36,70 +35,69 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(bytes.strip, lines))}
 
 
-def replay_merges(pieces: list[bytes], ranks: dict[bytes, int], tokens: dict[int, bytes]) -> list[list[int]]:
-    """Token ids of each non-empty piece, by replaying merges in rank order over all pieces at once."""
-    starts: list[int] = []
-    symbols: list[int] = []
-    single = [ranks[bytes([b])] for b in range(256)]
-    for piece in pieces:
-        starts.append(len(symbols))
-        symbols.extend(single[b] for b in piece)
-        symbols.append(-1)
-    after = list(range(1, len(symbols) + 1))
-    before = list(range(-1, len(symbols) - 1))
-    pairs: dict[tuple[int, int], int] = {}
-    merged_at = [-1] * len(symbols)
-    index: dict[int, list[int]] = {}
+class PairRanks(dict):
+    """Rank of the token that two neighbouring ids make, -1 for none; ids of a pair are keyed ``(a << 32) + b``."""
 
-    def rank_of(a: int, b: int) -> int:
-        if a < 0 or b < 0:
-            return -1
-        found = pairs.get((a, b))
-        if found is None:
-            found = pairs[a, b] = ranks.get(tokens[a] + tokens[b], -1)
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+
+    def __missing__(self, pair: int) -> int:
+        found = self[pair] = self.ranks.get(self.tokens[pair >> 32] + self.tokens[pair & 0xFFFFFFFF], -1)
         return found
 
-    for i in range(len(symbols) - 1):
-        rank = merged_at[i] = rank_of(symbols[i], symbols[i + 1])
+
+def replay_merges(pieces: list[bytes], pair_ranks: PairRanks) -> list[list[int]]:
+    """Token ids of each non-empty piece, by replaying merges in rank order over all pieces at once."""
+    # Pieces lie one after the other; an id of no token keeps them apart.
+    end = len(pair_ranks.tokens)
+    single = [pair_ranks.ranks[bytes([b])] for b in range(256)]
+    symbols = [end]
+    for piece in pieces:
+        symbols += [single[b] for b in piece]
+        symbols.append(end)
+    after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+    pending = [-1 if a == end or b == end else pair_ranks[(a << 32) + b] for a, b in zip(symbols, symbols[1:])]
+    index: dict[int, list[int]] = {}
+    for i, rank in enumerate(pending):
         if rank >= 0:
-            index.setdefault(rank, []).append(i)
+            if rank in index:
+                index[rank].append(i)
+            else:
+                index[rank] = [i]
+    pending.append(-1)
     queue = list(index)
     heapq.heapify(queue)
     while queue:
         rank = heapq.heappop(queue)
-        waiting: set[int] = set()
-        for i in sorted(index.pop(rank, ())):
-            if merged_at[i] != rank:
-                continue
-            if waiting and bisect_right(starts, i) in waiting:
-                if rank not in index:
-                    index[rank] = []
-                    heapq.heappush(queue, rank)
-                index[rank].append(i)
+        places = sorted(index.pop(rank, ()))
+        for at, i in enumerate(places):
+            if pending[i] != rank:
                 continue
             gone = after[i]
-            symbols[i], merged_at[gone] = rank, -1
-            after[i] = after[gone]
-            before[after[gone]] = i
-            for left in (before[i], i):
-                if left < 0:
-                    continue
-                new = merged_at[left] = rank_of(symbols[left], symbols[after[left]])
-                if new < 0:
-                    continue
-                if new not in index:
-                    index[new] = []
-                    heapq.heappush(queue, new)
-                index[new].append(left)
-                if new <= rank:  # comes first in this piece
-                    waiting.add(bisect_right(starts, i))
-    out = []
-    for i in starts:
-        ids = []
-        while symbols[i] >= 0:
+            right, left = after[gone], before[i]
+            symbols[i], pending[gone], after[i], before[right] = rank, -1, right, i
+            earlier = False
+            for k, a, b in ((left, symbols[left], rank), (i, rank, symbols[right])):
+                new = pending[k] = -1 if a == end or b == end else pair_ranks[(a << 32) + b]
+                if new >= 0:
+                    if new in index:
+                        index[new].append(k)
+                    else:
+                        index[new] = [k]
+                        heapq.heappush(queue, new)
+                    earlier = earlier or new < rank
+            if earlier:  # comes before what is left of this merge
+                index.setdefault(rank, []).extend(places[at + 1 :])
+                heapq.heappush(queue, rank)
+                break
+    out, i = [], 1
+    for piece in pieces:
+        stop, ids = i + len(piece), []
+        while i < stop:
             ids.append(symbols[i])
             i = after[i]
         out.append(ids)
+        i += 1
     return out
 
 
@@ -107,7 +105,7 @@ class ByteBpe:
     """Encoder and decoder for one rank table."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.ranks, self.tokens = ranks, {rank: token for token, rank in ranks.items()}
+        self.pair_ranks = PairRanks(ranks)
         self.pattern, self.known = regex.compile(pattern), {}
 
     def pack(self, texts: list[str | None]) -> list[bytes]:
@@ -118,7 +116,7 @@ class ByteBpe:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 new = list({piece for pieces in cut for piece in pieces})
-            ids = replay_merges([p.encode("utf-8", "replace") for p in new], self.ranks, self.tokens)
+            ids = replay_merges([p.encode("utf-8", "replace") for p in new], self.pair_ranks)
             self.known.update((piece, np.array(i, ID).tobytes()) for piece, i in zip(new, ids, strict=True))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
@@ -127,7 +125,7 @@ class ByteBpe:
         return [np.frombuffer(packed, ID).tolist() for packed in self.pack(list(texts))]
 
     def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+        return b"".join(map(self.pair_ranks.tokens.__getitem__, ids))
 
 
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
