@@ -8,31 +8,28 @@ matches both.
 
 Plan, all in DataFrame expressions (no Python on executors):
 
-1. Every ring is cut into edges, and each edge is copied into the latitude
-   bands of height ``band`` that its y-range touches. Boundaries do not grow
-   with the event log, so this table is small, and adaptive execution
-   broadcasts it when its bytes are few.
+1. Every polygon is cut into latitude bands of height ``band``; each band keeps
+   only the edges that reach into it. Boundaries do not grow with the event
+   log, so this table is small, and adaptive execution broadcasts it when its
+   bytes are few.
 2. Events are reduced to *distinct* points per country first. Repeated and
    centroid-coded events collapse here, map-side, so a country or a single
    coordinate holding a third of all rows costs no more than one point.
-3. Points join the edges of their country and band whose polygon's bounding
-   box strictly contains them (a point on or outside the box cannot be
-   strictly inside). A horizontal ray from
-   the point crosses an edge when the edge straddles the point's latitude
-   (half-open rule) and the cross product has the edge direction's sign;
-   the cross product also finds points exactly on an edge. No division, so
-   ANSI mode never sees a zero divisor.
-4. Per (point, polygon) an odd number of crossings over all rings (outer
-   ring and holes alike) and no edge contact means inside.
-
-Counting jobs aggregate events by point first and carry the per-point count
-through the crossing aggregation, so the events are scanned once and the
-shuffles carry one row per distinct point, never one per event.
+3. Points join the regions of their country and band. A horizontal ray from the
+   point crosses only edges of that band, so each joined row decides on its own
+   whether the point is inside: an odd number of crossings over all rings (outer
+   ring and holes alike) and no edge contact. No shuffle follows the join.
+   The cross product finds crossings and contacts without division, so ANSI
+   mode never sees a zero divisor.
+
+Counting jobs aggregate events by point first and carry the per-point counts
+through the join, so the events are scanned once and the shuffles carry one row
+per distinct point, never one per event.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from frayscope.functions import is_valid_event_date, pad_iso
@@ -41,42 +38,61 @@ from frayscope.functions import is_valid_event_date, pad_iso
 DEFAULT_BAND = 0.1
 
 
-def region_edges(regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
-    """(iso, shape_id, shape_name, poly, pxmin, pxmax, pymin, pymax, band,
-    x1, y1, x2, y2): every edge of every ring with its polygon's bounding
-    box, once per latitude band it touches. Rings that are not closed are
-    closed."""
-    polys = regions.select("iso", "shape_id", "shape_name", F.posexplode("polygons").alias("poly", "rings"))
-    outer = F.col("rings")[0]
-    polys = polys.select(
-        "*",
-        F.array_min(F.transform(outer, lambda v: v[0])).alias("pxmin"),
-        F.array_max(F.transform(outer, lambda v: v[0])).alias("pxmax"),
-        F.array_min(F.transform(outer, lambda v: v[1])).alias("pymin"),
-        F.array_max(F.transform(outer, lambda v: v[1])).alias("pymax"),
-    )
-    box = ["pxmin", "pxmax", "pymin", "pymax"]
-    rings = polys.select("iso", "shape_id", "shape_name", "poly", *box, F.explode("rings").alias("ring"))
-    closed = F.when(
-        F.col("ring")[0] != F.element_at("ring", -1), F.concat("ring", F.array(F.col("ring")[0]))
-    ).otherwise(F.col("ring"))
-    rings = rings.select("iso", "shape_id", "shape_name", "poly", *box, closed.alias("ring")).where(F.size("ring") >= 2)
-    n = F.size("ring")
-    pairs = F.arrays_zip(F.slice("ring", 1, n - 1).alias("a"), F.slice("ring", 2, n - 1).alias("b"))
-    edges = rings.select("iso", "shape_id", "shape_name", "poly", *box, F.explode(pairs).alias("e")).select(
+def _ring_edges(ring: Column) -> Column:
+    """Edges of a ring as structs (x1, y1, x2, y2); an open ring is closed."""
+    closed = F.when(ring[0] != F.element_at(ring, -1), F.concat(ring, F.slice(ring, 1, 1))).otherwise(ring)
+
+    def edge(a: Column, b: Column) -> Column:
+        return F.struct(a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2"))
+
+    return F.zip_with(F.slice(closed, 1, F.size(closed) - 1), F.slice(closed, 2, F.size(closed) - 1), edge)
+
+
+def polygon_edges(regions: DataFrame) -> DataFrame:
+    """(iso, shape_id, shape_name, xmin, xmax, ymin, ymax, edges): every polygon
+    with the bounding box of its outer ring and the edges of all its rings."""
+    polygons = regions.select("iso", "shape_id", "shape_name", F.explode("polygons").alias("rings"))
+    xs, ys = F.transform(F.col("rings")[0], lambda v: v[0]), F.transform(F.col("rings")[0], lambda v: v[1])
+    return polygons.select(
         "iso",
         "shape_id",
         "shape_name",
-        "poly",
-        *box,
-        F.col("e.a")[0].alias("x1"),
-        F.col("e.a")[1].alias("y1"),
-        F.col("e.b")[0].alias("x2"),
-        F.col("e.b")[1].alias("y2"),
+        F.array_min(xs).alias("xmin"),
+        F.array_max(xs).alias("xmax"),
+        F.array_min(ys).alias("ymin"),
+        F.array_max(ys).alias("ymax"),
+        F.flatten(F.transform(F.filter("rings", lambda ring: F.size(ring) >= 2), _ring_edges)).alias("edges"),
     )
-    lo = F.floor(F.least("y1", "y2") / F.lit(band))
-    hi = F.floor(F.greatest("y1", "y2") / F.lit(band))
-    return edges.withColumn("band", F.explode(F.sequence(lo, hi)))
+
+
+def region_bands(regions: DataFrame, band: float, keys: tuple[str, ...]) -> DataFrame:
+    """(iso, band, *keys, polygons): for each latitude band of a region, its
+    polygons there, each with its bounding box and the edges that reach into the band."""
+    cut = polygon_edges(regions).withColumn("band", F.explode(F.sequence(F.floor(F.col("ymin") / band), F.floor(F.col("ymax") / band))))
+    near = F.filter(
+        "edges",
+        lambda e: (F.floor(F.least(e["y1"], e["y2"]) / band) <= F.col("band")) & (F.floor(F.greatest(e["y1"], e["y2"]) / band) >= F.col("band")),
+    )
+    return cut.groupBy("iso", "band", *keys).agg(F.collect_list(F.struct("xmin", "xmax", "ymin", "ymax", near.alias("edges"))).alias("polygons"))
+
+
+def _inside(x: Column, y: Column, polygon: Column) -> Column:
+    """Whether a point lies strictly inside a polygon, from the edges of its band."""
+
+    def step(state: Column, e: Column) -> Column:
+        # The state is the parity of the crossings so far, or -1 after a contact.
+        x1, y1, x2, y2 = (e[c] for c in ("x1", "y1", "x2", "y2"))
+        cross = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
+        crosses = ((y1 > y) != (y2 > y)) & F.when(y2 > y1, cross > 0).otherwise(cross < 0)
+        return (
+            F.when((state < 0) | ~y.between(F.least(y1, y2), F.greatest(y1, y2)), state)
+            .when((cross == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), -1)
+            .when(crosses, 1 - state)
+            .otherwise(state)
+        )
+
+    in_box = (x > polygon["xmin"]) & (x < polygon["xmax"]) & (y > polygon["ymin"]) & (y < polygon["ymax"])
+    return in_box & (F.aggregate(polygon["edges"], F.lit(0), step) == 1)
 
 
 def point_regions(
@@ -84,37 +100,15 @@ def point_regions(
     regions: DataFrame,
     band: float = DEFAULT_BAND,
     carry: tuple[str, ...] = (),
+    keys: tuple[str, ...] = ("shape_id", "shape_name"),
 ) -> DataFrame:
-    """For distinct points (iso, x, y): one row per region strictly
-    containing the point, (iso, x, y, *carry, shape_id, shape_name).
-
-    ``carry`` columns must be determined by the point (such as a per-point
-    event count); they ride along in the grouping keys, so a count can be
-    summed without joining back to the events."""
-    edges = region_edges(regions, band)
-    pts = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn(
-        "band", F.floor(F.col("y") / F.lit(band))
-    )
-    px, py = F.col("x"), F.col("y")
-    # Only polygons whose bounding box strictly contains the point can
-    # contain it; the others are skipped in the join itself.
-    in_box = (px > F.col("pxmin")) & (px < F.col("pxmax")) & (py > F.col("pymin")) & (py < F.col("pymax"))
-    j = pts.join(edges, ["iso", "band"]).where(in_box)
-    x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
-    cross = (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1)
-    on_edge = (
-        (cross == 0)
-        & px.between(F.least(x1, x2), F.greatest(x1, x2))
-        & py.between(F.least(y1, y2), F.greatest(y1, y2))
-    )
-    straddles = (y1 > py) != (y2 > py)
-    crosses = straddles & F.when(y2 > y1, cross > 0).otherwise(cross < 0)
-    keys = ["iso", "x", "y", *carry, "shape_id", "shape_name"]
-    per_polygon = j.groupBy(*keys, "poly").agg(
-        F.sum(crosses.cast("int")).alias("crossings"), F.max(on_edge).alias("touches")
-    )
-    inside = per_polygon.where((F.col("crossings") % 2 == 1) & ~F.col("touches"))
-    return inside.select(*keys).distinct()
+    """For distinct points (iso, x, y): one row per region strictly containing
+    the point, (iso, x, y, *carry, *keys). Features with equal ``keys`` count
+    as one region. ``carry`` columns ride along, so counts need no join back to
+    the events."""
+    located = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).withColumn("band", F.floor(F.col("y") / F.lit(band)))
+    near = located.join(region_bands(regions, band, keys), ["iso", "band"])
+    return near.where(F.exists("polygons", lambda p: _inside(F.col("x"), F.col("y"), p))).select("iso", "x", "y", *carry, *keys)
 
 
 def event_point_keys(events: DataFrame) -> DataFrame:
@@ -139,22 +133,11 @@ def assign_regions(events: DataFrame, regions: DataFrame, band: float = DEFAULT_
     return joined.select("event_id_cnty", "updated_at", "iso", "shape_id", "shape_name")
 
 
-def _points_by_name(keyed_counts: DataFrame, regions: DataFrame, band: float) -> DataFrame:
-    """Distinct (point, region name) matches: same-named regions are one name."""
-    matches = point_regions(distinct_points(keyed_counts), regions, band)
-    return matches.select("iso", "x", "y", "shape_name").distinct()
-
-
 def _named_counts(per_point: DataFrame, regions: DataFrame, band: float) -> DataFrame:
     """(iso, shape_name, incident_count) from per-point counts ``n``: each
     point counts once per region name containing it."""
-    matches = point_regions(per_point, regions, band, carry=("n",))
-    return (
-        matches.select("iso", "x", "y", "n", "shape_name")
-        .distinct()
-        .groupBy("iso", "shape_name")
-        .agg(F.sum("n").cast("long").alias("incident_count"))
-    )
+    placed = point_regions(per_point, regions, band, carry=("n",), keys=("shape_name",))
+    return placed.groupBy("iso", "shape_name").agg(F.sum("n").cast("long").alias("incident_count"))
 
 
 def region_counts(events: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
@@ -175,10 +158,12 @@ def region_monthly_counts(events: DataFrame, regions: DataFrame, band: float = D
     keyed = event_point_keys(events.where(is_valid_event_date("event_date"))).withColumn(
         "year_month", F.substring("event_date", 1, 7)
     )
-    per_point = keyed.groupBy("iso", "x", "y", "year_month").agg(F.count(F.lit(1)).alias("n"))
-    names = _points_by_name(per_point, regions, band)
+    monthly = keyed.groupBy("iso", "x", "y", "year_month").agg(F.count(F.lit(1)).alias("n"))
+    # A point's months travel together, so it is placed once.
+    per_point = monthly.groupBy("iso", "x", "y").agg(F.collect_list(F.struct("year_month", "n")).alias("months"))
+    placed = point_regions(per_point, regions, band, carry=("months",), keys=("shape_name",))
     return (
-        per_point.join(names, ["iso", "x", "y"])
+        placed.select("iso", "shape_name", F.inline("months"))
         .groupBy("iso", "shape_name", "year_month")
         .agg(F.sum("n").cast("long").alias("incident_count"))
     )
@@ -225,7 +210,9 @@ def outside_counts(events: DataFrame, regions: DataFrame, band: float = DEFAULT_
 
 def border_cells(regions: DataFrame, cell: float) -> DataFrame:
     """Distinct (iso, cx, cy) of the grid cells that an edge of the country's regions touches."""
-    edges = region_edges(regions, cell)
+    edges = polygon_edges(regions).select("iso", F.inline("edges"))
+    lowest, highest = (F.floor(side("y1", "y2") / F.lit(cell)) for side in (F.least, F.greatest))
+    edges = edges.withColumn("band", F.explode(F.sequence(lowest, highest)))
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     slope = (x2 - x1) / F.nullif(y2 - y1, F.lit(0.0))
 
