@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from frayscope.plans import events, indicators, model, panel, snapshot, spatial, trends
+from frayscope.plans import events, forecasts, indicators, model, panel, snapshot, spatial, trends
 
-MODULES = (events, indicators, panel, spatial, model, snapshot, trends)
+MODULES = (events, indicators, panel, spatial, model, forecasts, snapshot, trends)
 
 
 def jobs() -> dict:

@@ -41,12 +41,14 @@ from pyspark.sql.types import (
 )
 
 from frayscope.operators.panel import feature_names
+from frayscope.sources.storage import files_state
 
 SPLIT_SEED = 42
 TRAIN_BELOW = 0xC0
 LABEL = "label"
 VECTOR = "prepared"
 PREDICTION = "predicted"
+ROWS_A_PARTITION = 20_000
 
 # Name, version and algorithm label recorded in every stored model's metadata.
 MODEL_NAME = "OECD/ACLED Random Forest Regression"
@@ -226,7 +228,8 @@ def fit_model(train: DataFrame, estimator=None, params: ForestParams | None = No
     try:
         prep = fit_preparation(train)
         est = estimator if estimator is not None else _forest(params or ForestParams())
-        model = build_pipeline(prep, est).fit(train)
+        # Every partition gathers statistics of all tree nodes, so few rows go in few partitions.
+        model = build_pipeline(prep, est).fit(train.coalesce(1 + prep.training_rows // ROWS_A_PARTITION))
     finally:
         train.unpersist()
     return FittedModel(model, prep, prep.training_rows)
@@ -347,8 +350,21 @@ def read_metadata(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(f"{location}/metadata").select(*METADATA_SCHEMA.fieldNames())
 
 
+# Pipelines loaded by this process, each with the state of its stored files.
+_loaded: dict[str, tuple[str, FittedModel]] = {}
+
+
 def load_model(spark: SparkSession, location: str) -> tuple[FittedModel, DataFrame] | None:
-    """The stored pipeline and metadata, or None when missing or unreadable."""
+    """The stored pipeline and metadata, or None when missing or unreadable.
+
+    A pipeline is read once, and again when its stored files have changed.
+    """
+    state = files_state(spark, location)
+    if state is None:
+        return None
+    known_state, known = _loaded.get(location, (None, None))
+    if known_state == state:
+        return known, read_metadata(spark, location)
     try:
         meta = spark.read.parquet(f"{location}/metadata")
         row = meta.collect()[0]
@@ -363,6 +379,7 @@ def load_model(spark: SparkSession, location: str) -> tuple[FittedModel, DataFra
         list(prep_d["features"]), prep_d["means"], prep_d["scales"], int(prep_d["training_rows"]), prep_d["dropped"]
     )
     fitted = FittedModel(model, prep, int(row["training_rows"]), int(row["test_rows"]))
+    _loaded[location] = state, fitted
     return fitted, meta.select(*METADATA_SCHEMA.fieldNames())
 
 

@@ -29,7 +29,7 @@ per distinct point, never one per event.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from frayscope.functions import is_valid_event_date, pad_iso
@@ -250,3 +250,66 @@ def approx_region_counts(events: DataFrame, regions: DataFrame, cell: float = 0.
 
     placed = border.select("iso", place("x", "cx"), place("y", "cy"), "n").groupBy("iso", "x", "y").agg(F.sum("n").alias("n"))
     return _named_counts(placed, regions, band)
+
+
+def _plain_name(name: str) -> Column:
+    """A name without outer white space, inner runs as one blank, in lower case."""
+    return F.lower(F.btrim(F.regexp_replace(name, r"(?U)\s+", " ")))
+
+
+def place_events(latest: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND) -> DataFrame:
+    """(event_id_cnty, iso, shape_name, placed_by) for the latest version of each event.
+
+    An event is placed by its position; only where no region holds that, by the
+    regions of its country that are named like its ``admin1``. An event placed
+    nowhere has one row with nulls.
+    """
+    keyed = event_point_keys(latest).select("event_id_cnty", "iso", "x", "y", "admin1")
+    inside = point_regions(distinct_points(keyed), regions, band, keys=("shape_name",))
+    found = inside.groupBy("iso", "x", "y").agg(F.collect_set("shape_name").alias("inside"))
+    named = regions.select("iso", _plain_name("shape_name").alias("name"), "shape_name").groupBy("iso", "name").agg(F.collect_set("shape_name").alias("named"))
+    placed = keyed.withColumn("name", _plain_name("admin1")).join(found, ["iso", "x", "y"], "left").join(F.broadcast(named), ["iso", "name"], "left")
+    return placed.select(
+        "event_id_cnty",
+        "iso",
+        F.explode_outer(F.coalesce("inside", "named")).alias("shape_name"),
+        F.when(F.col("inside").isNotNull(), "position").when(F.col("named").isNotNull(), "name").alias("placed_by"),
+    )
+
+
+def neighbouring_regions(regions: DataFrame) -> DataFrame:
+    """(iso, shape_name, neighbour): region names of a country that share a border edge."""
+    edges = polygon_edges(regions).select("iso", "shape_name", F.explode("edges").alias("e"))
+    a, b = F.struct("e.x1", "e.y1"), F.struct(F.col("e.x2").alias("x1"), F.col("e.y2").alias("y1"))
+    sides = edges.where(a != b).groupBy("iso", F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).agg(F.collect_set("shape_name").alias("names"))
+    # An edge lies between a few regions; all others drop out here.
+    pairs = sides.where(F.size("names") > 1).select("iso", F.explode("names").alias("shape_name"), "names")
+    return pairs.select("iso", "shape_name", F.explode("names").alias("neighbour")).where("shape_name != neighbour").distinct()
+
+
+def unrest_hot_spots(events: DataFrame, regions: DataFrame, band: float = DEFAULT_BAND, threshold: float = 1.96) -> DataFrame:
+    """Getis-Ord statistic of every region name and year: how far a region and its
+    neighbours together exceed what the country's mean would give them.
+
+    (iso, shape_name, year, incident_count, neighbours, z_score, hot_spot), for
+    the years in which the country has events within its regions. ``z_score`` is
+    null where all regions have equal counts, or where a region borders all others.
+    """
+    monthly = region_monthly_counts(events, regions, band)
+    counts = monthly.groupBy("iso", "shape_name", F.substring("year_month", 1, 4).alias("year")).agg(F.sum("incident_count").alias("incident_count"))
+    links = neighbouring_regions(regions)
+    degree = links.groupBy("iso", "shape_name").agg(F.count(F.lit(1)).alias("neighbours"))
+    years = counts.select("iso", "year").distinct()
+    grid = region_names(regions).join(degree, ["iso", "shape_name"], "left").join(years, "iso").join(counts, ["iso", "shape_name", "year"], "left")
+    grid = grid.fillna(0, ["neighbours", "incident_count"])
+    beside = links.join(counts.withColumnRenamed("shape_name", "neighbour"), ["iso", "neighbour"])
+    beside = beside.groupBy("iso", "shape_name", "year").agg(F.sum("incident_count").alias("beside"))
+    country = Window.partitionBy("iso", "year")
+    n, m = F.count(F.lit(1)).over(country), F.col("neighbours") + 1
+    expected, spread = m * F.avg("incident_count").over(country), F.stddev_pop("incident_count").over(country)
+    around = F.col("incident_count") + F.coalesce("beside", F.lit(0))
+    scale = spread * F.sqrt((n * m - m * m) / F.nullif(n - 1, F.lit(0)))
+    varies = F.min("incident_count").over(country) < F.max("incident_count").over(country)
+    scored = grid.join(beside, ["iso", "shape_name", "year"], "left").withColumn("z_score", F.when(varies, (around - expected) / F.nullif(scale, F.lit(0.0))))
+    hot = F.coalesce(F.col("z_score") > threshold, F.lit(False))
+    return scored.select("iso", "shape_name", "year", "incident_count", "neighbours", "z_score", hot.alias("hot_spot"))

@@ -111,11 +111,11 @@ FROM a
 """
 
 
-def stored_model(spark: SparkSession, data_dir: str) -> tuple[md.FittedModel, DataFrame, str]:
+def stored_model(spark: SparkSession, data_dir: str, panel: DataFrame | None = None) -> tuple[md.FittedModel, DataFrame, str]:
     """The model stored for a data folder: loaded when its recorded feature
-    list equals the panel's kept features, else fitted and stored.
-    Returns (model, metadata, 'loaded' or 'fitted')."""
-    panel = stored_panel(spark, data_dir)
+    list equals the kept features of the (stored) panel, else fitted and
+    stored. Returns (model, metadata, 'loaded' or 'fitted')."""
+    panel = panel or stored_panel(spark, data_dir)
     location = model_location(spark, data_dir)
     loaded = md.load_model(spark, location)
     if loaded is not None:
@@ -165,8 +165,9 @@ def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every panel row with the stored model and store the predictions
     as a new version of the predictions table; returns the stored rows."""
-    fitted, _, _ = stored_model(spark, data_dir)
-    scored = md.predict(fitted.model, stored_panel(spark, data_dir))
+    panel = stored_panel(spark, data_dir)
+    fitted, _, _ = stored_model(spark, data_dir, panel)
+    scored = md.predict(fitted.model, panel)
     table = VersionedTable(spark, output_dir(spark, data_dir, "predictions"))
     return table.read(table.write(scored))
 
@@ -205,8 +206,9 @@ def actual_vs_predicted(
 ) -> DataFrame:
     """Actual and model-predicted incidents of one country's slice as the
     long series a line chart draws."""
-    fitted, _, _ = stored_model(spark, data_dir)
-    panel_slice = pn.filter_panel(stored_panel(spark, data_dir), iso, start, end)
+    panel = stored_panel(spark, data_dir)
+    fitted, _, _ = stored_model(spark, data_dir, panel)
+    panel_slice = pn.filter_panel(panel, iso, start, end)
     return pn.melt_series(md.predict(fitted.model, panel_slice))
 
 

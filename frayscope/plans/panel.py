@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,8 @@ from frayscope.plans.common import (
 from frayscope.sources.archives import scan_event_archives, scan_indicator_archives
 from frayscope.sources.panel_store import read_panel as load_panel
 from frayscope.sources.panel_store import write_panel as store_panel
-from frayscope.sources.storage import output_dir
-from frayscope.sources.tables import read_events, read_indicators, read_registry
+from frayscope.sources.storage import files_state, output_dir
+from frayscope.sources.tables import read_events, read_indicators, read_registry, table_path
 from frayscope.sources.versioned import VersionedTable
 
 
@@ -37,11 +38,17 @@ def panel_path(spark: SparkSession, data_dir: str) -> str:
     return output_dir(spark, data_dir, "panel")
 
 
+def _inputs_state(spark: SparkSession, data_dir: str) -> str | None:
+    return files_state(spark, *[table_path(data_dir, name) for name in ("conflict_events", "indicator_obs", "country_registry")])
+
+
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the panel from both raw inputs, store it (replacing any earlier
-    one) and return the stored rows."""
-    path = panel_path(spark, data_dir)
+    one) and return the stored rows. The state of the input files is recorded
+    last, so a panel cut off half-way is built again."""
+    path, state = panel_path(spark, data_dir), _inputs_state(spark, data_dir)
     store_panel(panel_of(spark, data_dir), path)
+    spark.range(1).select(F.lit(state).alias("state")).coalesce(1).write.mode("overwrite").parquet(output_dir(spark, data_dir, "panel_inputs"))
     return load_panel(spark, path)
 
 
@@ -65,11 +72,15 @@ READ_PANEL_SQL = PANEL_SQL
 
 
 def stored_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored panel, built and stored first when none is there yet."""
+    """The stored panel; built and stored first when none is there yet or the
+    input files have changed since."""
     try:
-        return read_panel(spark, data_dir)
-    except FileNotFoundError:
-        return build_panel(spark, data_dir)
+        built_from = spark.read.schema("state string").parquet(output_dir(spark, data_dir, "panel_inputs")).first()
+        if built_from and built_from["state"] == _inputs_state(spark, data_dir):
+            return read_panel(spark, data_dir)
+    except (AnalysisException, FileNotFoundError):
+        pass  # no panel yet
+    return build_panel(spark, data_dir)
 
 
 def write_panel(spark: SparkSession, data_dir: str) -> DataFrame:

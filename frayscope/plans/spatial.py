@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from frayscope.operators import spatial as sp
+from frayscope.operators.events import latest_versions
 from frayscope.plans.common import PADDED_ISO_SQL, VALID_DATE_SQL
 from frayscope.sources.boundaries import REGION_COLUMNS, parse_boundaries
 from frayscope.sources.tables import read_boundaries, read_events
@@ -153,6 +154,50 @@ def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.approx_region_counts(read_events(spark, data_dir), regions_of(spark, data_dir))
 
 
+def place_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event in a region: by its position, else by its region's name."""
+    latest = latest_versions(read_events(spark, data_dir).select("event_id_cnty", "updated_at", "iso", "admin1", "longitude", "latitude"))
+    return sp.place_events(latest, regions_of(spark, data_dir))
+
+
+def _plain_name_sql(name: str) -> str:
+    return f"lower(trim(regexp_replace({name}, '\\s+', ' ', 'g')))"
+
+
+PLACE_EVENTS_SQL = f"""
+WITH e AS (SELECT event_id_cnty, {PADDED_ISO_SQL} AS iso, longitude AS x, latitude AS y, {_plain_name_sql("admin1")} AS name FROM conflict_events
+           QUALIFY row_number() OVER (PARTITION BY event_id_cnty ORDER BY updated_at DESC) = 1),
+m AS (SELECT DISTINCT iso, x, y, shape_name FROM ({point_regions_sql(_ALL_POINTS_SQL)})),
+n AS (SELECT DISTINCT iso, {_plain_name_sql("shape_name")} AS name, shape_name FROM ({REGIONS_SQL})),
+p AS (SELECT e.event_id_cnty, m.shape_name FROM e JOIN m USING (iso, x, y))
+SELECT e.event_id_cnty, e.iso, coalesce(p.shape_name, n.shape_name) AS shape_name,
+       CASE WHEN p.shape_name IS NOT NULL THEN 'position' WHEN n.shape_name IS NOT NULL THEN 'name' END AS placed_by
+FROM e LEFT JOIN p USING (event_id_cnty) LEFT JOIN n ON p.shape_name IS NULL AND n.iso = e.iso AND n.name = e.name
+"""
+
+
+def unrest_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions that see far more events, with their neighbours, than the rest of their country."""
+    return sp.unrest_hot_spots(read_events(spark, data_dir), regions_of(spark, data_dir))
+
+
+UNREST_HOT_SPOTS_SQL = f"""
+WITH c AS (SELECT iso, shape_name, year_month[1:4] AS year, sum(incident_count) AS n FROM ({REGION_MONTHLY_INCIDENTS_SQL}) GROUP BY ALL),
+e AS (SELECT iso, shape_name, least((x1, y1), (x2, y2)) AS a, greatest((x1, y1), (x2, y2)) AS b FROM ({EDGES_SQL})),
+l AS (SELECT DISTINCT e.iso, e.shape_name, o.shape_name AS other FROM e JOIN e o
+      ON o.iso = e.iso AND o.a = e.a AND o.b = e.b AND o.shape_name <> e.shape_name WHERE e.a <> e.b),
+g AS (SELECT r.iso, r.shape_name, y.year, coalesce(c.n, 0) AS own FROM (SELECT DISTINCT iso, shape_name FROM e) r
+      JOIN (SELECT DISTINCT iso, year FROM c) y USING (iso) LEFT JOIN c USING (iso, shape_name, year)),
+s AS (SELECT iso, year, count(*) AS n, avg(own) AS a, stddev_pop(own) AS s FROM g GROUP BY ALL),
+t AS (SELECT g.iso, g.shape_name, g.year, g.own, count(o.own) AS k, g.own + coalesce(sum(o.own), 0) AS t
+      FROM g LEFT JOIN l ON l.iso = g.iso AND l.shape_name = g.shape_name
+      LEFT JOIN g o ON o.iso = g.iso AND o.year = g.year AND o.shape_name = l.other
+      GROUP BY g.iso, g.shape_name, g.year, g.own),
+z AS (SELECT t.*, (t - (k + 1) * a) / nullif(s * sqrt((n * (k + 1) - (k + 1) * (k + 1)) / nullif(n - 1, 0)), 0) AS z FROM t JOIN s USING (iso, year))
+SELECT iso, shape_name, year, CAST(own AS BIGINT) AS incident_count, k AS neighbours, z AS z_score, coalesce(z > 1.96, false) AS hot_spot FROM z
+"""
+
+
 # Jobs of this module that take (spark, data folder) and return a DataFrame.
 JOBS = (
     "ingest_boundaries",
@@ -162,4 +207,6 @@ JOBS = (
     "events_outside_regions",
     "region_monthly_incidents",
     "approx_region_counts",
+    "place_events",
+    "unrest_hot_spots",
 )

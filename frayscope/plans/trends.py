@@ -66,5 +66,10 @@ FROM l LEFT JOIN p ON p.Measure = l.Measure AND p.lead = l.lead GROUP BY l.Measu
 """
 
 
+def unrest_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a country's unrest moved to a lasting new level."""
+    return tr.turning_points(read_events(spark, data_dir))
+
+
 # Jobs of this module that take (spark, data folder) and return a DataFrame.
-JOBS = ("unrest_surges", "latest_known_panel", "indicator_lead_correlations")
+JOBS = ("unrest_surges", "latest_known_panel", "indicator_lead_correlations", "unrest_turning_points")

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 import tempfile
 
 import duckdb
@@ -112,3 +113,11 @@ def assert_same_rows(spark_df, duck_rel_or_sql, con=None):
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a == b
+
+
+def writable_copy(source: str, target: str) -> str:
+    """A copy of a data folder that can be changed, also when the folder is read-only."""
+    os.mkdir(target)
+    for name in os.listdir(source):
+        shutil.copyfile(f"{source}/{name}", f"{target}/{name}")
+    return target

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from frayscope.operators import spatial as sp
 from frayscope.plans import events as pe
+from frayscope.plans import snapshot as ps
 from frayscope.plans import spatial as sg
+from frayscope.plans.common import CLEAN_EVENTS_SQL
 
 
 def test_approx_region_counts_close_to_exact(spark, data_dir):
@@ -40,3 +42,13 @@ def test_approx_distinct_admin2_close_to_exact(spark, data_dir):
     approx = {r["iso"]: r["admin2_count"] for r in pe.approx_distinct_admin2(spark, data_dir).collect()}
     for iso, n in exact.items():
         assert abs(approx[iso] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+def test_request_district_counts_close_to_exact(spark, data_dir, duck):
+    sql = f"""
+    SELECT q.request_id, count(DISTINCT e.admin2) AS n FROM ({ps._VALID_REQUESTS_SQL}) q
+    LEFT JOIN ({CLEAN_EVENTS_SQL}) e ON e.iso = q.iso AND e.year_month BETWEEN q.start AND q."end" GROUP BY q.request_id"""
+    exact = dict(duck.sql(sql).fetchall())
+    got = {r["request_id"]: r["admin2_count"] for r in ps.request_district_counts(spark, data_dir).collect()}
+    assert exact and got.keys() == exact.keys()
+    assert all(abs(got[k] - n) <= (2 if n < 40 else 0.05 * n) for k, n in exact.items())

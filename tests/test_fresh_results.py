@@ -8,11 +8,28 @@ import shutil
 from frayscope.operators import model as md
 from frayscope.plans import model, snapshot, spatial
 from frayscope.sources.tables import read_events
+from tests.conftest import writable_copy
+
+
+def test_stored_panel_follows_new_events(spark, small_dir, tmp_path):
+    folder = writable_copy(small_dir, str(tmp_path / "data"))
+
+    def incidents() -> tuple[int, ...]:
+        predicted = model.predict_incidents(spark, folder).agg({"incidents": "sum"}).first()[0]
+        drawn = model.actual_vs_predicted(spark, folder).where("Series = 'Actual'").agg({"Incidents": "sum"}).first()[0]
+        series = snapshot.snapshot_series(spark, folder).where("Series = 'Actual'").agg({"Incidents": "sum"}).first()[0]
+        return predicted, drawn, series
+
+    before = incidents()
+    events = f"{folder}/conflict_events.parquet"
+    doubled = read_events(spark, small_dir)
+    shutil.move(events, f"{folder}/earlier")
+    doubled.union(doubled).write.parquet(events)
+    assert incidents() == tuple(2 * n for n in before)
 
 
 def test_new_events_are_seen_by_the_next_run(spark, data_dir, tmp_path):
-    folder = str(tmp_path / "data")
-    shutil.copytree(data_dir, folder)
+    folder = writable_copy(data_dir, str(tmp_path / "data"))
     events = f"{folder}/conflict_events.parquet"
     full = read_events(spark, data_dir)
 
@@ -31,8 +48,7 @@ def test_new_events_are_seen_by_the_next_run(spark, data_dir, tmp_path):
 
 
 def test_an_unreadable_pipeline_is_fitted_anew(spark, small_dir, tmp_path):
-    folder = str(tmp_path / "data")
-    shutil.copytree(small_dir, folder)
+    folder = writable_copy(small_dir, str(tmp_path / "data"))
     model.save_model(spark, folder).collect()
     location = model.model_location(spark, folder)
     assert md.load_model(spark, location) is not None

@@ -3,14 +3,13 @@ stale model is refitted."""
 
 from __future__ import annotations
 
-import shutil
-
 from pyspark.sql import functions as F
 
 from frayscope.operators import model as md
 from frayscope.plans import model as pm
 from frayscope.sources.versioned import VersionedTable
 from frayscope.streaming import events as st
+from tests.conftest import writable_copy
 
 
 def _events(spark, rows):
@@ -39,8 +38,7 @@ def test_replayed_batch_does_not_double_count(spark, tmp_path):
 
 
 def test_stale_model_is_refitted(spark, small_dir, tmp_path):
-    data = str(tmp_path / "data")
-    shutil.copytree(small_dir, data)
+    data = writable_copy(small_dir, str(tmp_path / "data"))
     fitted, meta, action = pm.stored_model(spark, data)
     assert action == "fitted"
     assert pm.stored_model(spark, data)[2] == "loaded"

@@ -23,6 +23,7 @@ from frayscope.operators import events as ev
 from frayscope.operators import indicators as ind
 from frayscope.operators import model as md
 from frayscope.operators import panel as pn
+from tests.conftest import writable_copy
 from frayscope.sources.panel_store import read_panel, write_panel
 
 
@@ -230,14 +231,11 @@ def test_exact_case_header_wins_over_a_case_twin(spark, tmp_path):
 
 
 def test_reapplied_deliveries_write_no_new_version(spark, small_dir, tmp_path):
-    import shutil
-
     from frayscope.plans.events import latest_event_versions
     from frayscope.sources.storage import output_dir
     from frayscope.sources.versioned import VersionedTable
 
-    data = str(tmp_path / "data")
-    shutil.copytree(small_dir, data)
+    data = writable_copy(small_dir, str(tmp_path / "data"))
     first = sorted(map(tuple, latest_event_versions(spark, data).collect()), key=repr)
     table = VersionedTable(spark, output_dir(spark, data, "latest_events"))
     version = table.latest_version()

@@ -130,3 +130,29 @@ def test_unclosed_ring_is_closed(spark):
     got = [(r["x"], r["shape_name"]) for r in sp.point_regions(points, regions).collect()]
     assert got == [(1.0, "Open")]
     assert regions.select(F.size(F.col("polygons")[0][0])).first()[0] == 4
+
+
+def test_hot_spot_on_a_grid_of_regions(spark):
+    # Made-up country: 5 x 5 unit squares, named by column and row, with all
+    # unrest around one corner.
+    rows = [("777", f"T/{i}{j}.geojson", _feature(f"r{i}{j}", f"{i}{j}", "Polygon", [_box(i, j, i + 1, j + 1)])) for i in range(5) for j in range(5)]
+    regions = parse_boundaries(spark.createDataFrame(rows, "iso string, source_file string, feature_json string"))
+    counts = {(0, 0): 20, (0, 1): 10, (1, 0): 10, (4, 4): 5}
+    events = [("777", "2021-03-04", j + 0.5, i + 0.5) for (i, j), n in counts.items() for _ in range(n)]
+    events = spark.createDataFrame(events, "iso string, event_date string, latitude double, longitude double")
+    got = {r["shape_name"]: r for r in sp.unrest_hot_spots(events, regions).collect()}
+    assert len(got) == 25 and {r["year"] for r in got.values()} == {"2021"}
+    # Corners touch two squares by an edge, inner squares four; a shared vertex does not count.
+    assert [got[name]["neighbours"] for name in ("r00", "r01", "r22")] == [2, 3, 4]
+    mean, deviation = 45 / 25, (625 / 25 - (45 / 25) ** 2) ** 0.5
+    assert abs(got["r00"]["z_score"] - (40 - 3 * mean) / (deviation * ((25 * 3 - 9) / 24) ** 0.5)) < 1e-9
+    assert got["r00"]["hot_spot"] and not got["r44"]["hot_spot"] and got["r22"]["z_score"] < 0
+
+
+def test_events_without_a_position_are_placed_by_name(spark):
+    regions = _regions(spark)
+    # Made-up events: inside East though named West, nowhere but named, and lost.
+    rows = [("b1", "777", 5.0, 1.0, "West"), ("b2", "777", None, 1.0, " TWIN "), ("b3", "777", 90.0, 1.0, "Nowhere"), ("b4", "778", None, None, "West")]
+    events = spark.createDataFrame(rows, "event_id_cnty string, iso string, longitude double, latitude double, admin1 string")
+    got = {r["event_id_cnty"]: (r["shape_name"], r["placed_by"]) for r in sp.place_events(events, regions).collect()}
+    assert got == {"b1": ("East", "position"), "b2": ("Twin", "name"), "b3": (None, None), "b4": (None, None)}

@@ -14,6 +14,8 @@ CASES = [
     ("region_choropleth_table", ps.region_choropleth_table, ps.REGION_CHOROPLETH_TABLE_SQL),
     ("events_outside_regions", ps.events_outside_regions, ps.EVENTS_OUTSIDE_REGIONS_SQL),
     ("region_monthly_incidents", ps.region_monthly_incidents, ps.REGION_MONTHLY_INCIDENTS_SQL),
+    ("place_events", ps.place_events, ps.PLACE_EVENTS_SQL),
+    ("unrest_hot_spots", ps.unrest_hot_spots, ps.UNREST_HOT_SPOTS_SQL),
 ]
 
 

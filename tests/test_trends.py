@@ -3,6 +3,10 @@ SQL, and on small made-up logs whose results can be counted by hand."""
 
 from __future__ import annotations
 
+import itertools
+import math
+import random
+
 import pytest
 
 from frayscope.operators import trends as tr
@@ -55,3 +59,34 @@ def test_incidents_that_follow_an_indicator_correlate_at_that_lead(spark, regist
     assert by_lead[2]["pairs"] == 8 and by_lead[2]["correlation"] == pytest.approx(1.0)
     assert by_lead[12]["pairs"] == 0 and by_lead[12]["correlation"] is None
     assert all(abs(by_lead[k]["correlation"]) < 0.99 for k in (0, 1, 3))
+
+
+def _cheapest(series, shortest):
+    """Every way to cut a series, compared one by one."""
+    n = len(series)
+    variance = sum((b - a) ** 2 for a, b in itertools.pairwise(series)) / (n - 1) / 2
+    found = []
+    for count in range(n // shortest):
+        for cuts in itertools.combinations(range(1, n), count):
+            runs = [series[a:b] for a, b in itertools.pairwise([0, *cuts, n])]
+            if min(map(len, runs)) >= shortest:
+                cost = sum(sum(v * v for v in run) - sum(run) ** 2 / len(run) for run in runs)
+                found.append((round(cost + 6 * variance * math.log(n) * count, 6), count, cuts))
+    return list(min(found)[2])
+
+
+def test_cuts_equal_the_cheapest_of_all():
+    rng = random.Random(4)
+    for _ in range(60):
+        level = [rng.randint(0, 9) for _ in range(3)]
+        series = [rng.randint(0, 2) + 4 * level[k // 5] for k in range(14)]
+        assert tr._best_cuts(series, 3) == _cheapest(series, 3), series
+    assert tr._best_cuts([5] * 40, 6) == [] and tr._best_cuts([1, 2], 6) == []
+
+
+def test_planted_level_shift_is_found_and_a_flat_series_has_none(spark):
+    shift = {f"{2020 + k // 12}-{k % 12 + 1:02}": 2 + k % 2 + (20 if k >= 17 else 0) for k in range(36)}
+    flat = {month: 3 for month in shift}
+    rows = tr.turning_points(_events(spark, shift).union(_events(spark, flat, "37"))).collect()
+    assert [(r["iso"], r["year_month"]) for r in rows] == [("036", "2021-06")]
+    assert rows[0]["level_before"] == pytest.approx(42 / 17) and rows[0]["level_after"] > 20
