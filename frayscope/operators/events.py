@@ -185,12 +185,14 @@ def latest_versions(events: DataFrame, key: str = "event_id_cnty", order: str =
     return latest.select(key, *[F.col("_row")[c].alias(c) for c in others]).select(*events.columns)
 
 
-def merge_latest(stored: DataFrame, batch: DataFrame, key: str = "event_id_cnty", order: str = "updated_at") -> DataFrame:
+def merge_latest(stored: DataFrame | None, batch: DataFrame, key: str = "event_id_cnty", order: str = "updated_at") -> DataFrame:
     """Upsert a batch of deliveries into a table of latest versions.
 
     A stored row is replaced only by a strictly later version; reapplying a
     batch, or applying batches in another split, gives the same rows.
     """
+    if stored is None:
+        return latest_versions(batch, key, order)
     return latest_versions(stored.unionByName(batch.select(*stored.columns)), key, order)
 
 

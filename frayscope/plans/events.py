@@ -20,7 +20,7 @@ from frayscope.plans.common import (
 )
 from frayscope.sources.storage import output_dir
 from frayscope.sources.tables import EVENT_COLUMNS, read_events, read_registry
-from frayscope.sources.versioned import VersionedTable
+from frayscope.sources.versioned import BucketedTable
 from frayscope.streaming.events import read_ingested
 
 _EVENT_COLUMNS_PADDED_SQL = ", ".join(
@@ -215,23 +215,24 @@ INGEST_EVENT_LOG_SQL = INGESTED_EVENTS_SQL
 def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the event log into the stored table of latest versions (one
     row per event id, the greatest updated_at winning) and return it.
-    Reapplying the same deliveries leaves the table unchanged and writes
-    nothing: comparing each id's newest incoming version with the stored
-    one finds no newer version."""
-    table = VersionedTable(spark, output_dir(spark, data_dir, "latest_events"))
+
+    Only events with a version newer than the stored one are merged, and only
+    the buckets they fall in are written. Reapplying the same deliveries finds
+    none and writes nothing."""
+    table = BucketedTable(spark, output_dir(spark, data_dir, "latest_events"), "event_id_cnty")
     events = read_events(spark, data_dir)
     current = table.read()
-    if current is None:
-        return table.read(table.write(ev.latest_versions(events)))
-    newest = events.groupBy("event_id_cnty").agg(F.max("updated_at").alias("_incoming"))
-    stored = current.select("event_id_cnty", F.col("updated_at").alias("_stored"))
-    newer = newest.join(stored, "event_id_cnty", "left").where(
-        F.col("_stored").isNull() | (F.col("_incoming") > F.col("_stored"))
-    )
-    if newer.isEmpty():
-        # No id has a version newer than the stored one: nothing to rewrite.
-        return current
-    return table.read(table.write(ev.merge_latest(current, events)))
+    if current is not None:
+        newest = events.groupBy("event_id_cnty").agg(F.max("updated_at").alias("_incoming"))
+        stored = current.select("event_id_cnty", F.col("updated_at").alias("_stored"))
+        newer = newest.join(stored, "event_id_cnty", "left").where(
+            F.col("_stored").isNull() | (F.col("_incoming") > F.col("_stored"))
+        )
+        events = events.join(newer, "event_id_cnty", "left_semi")
+        if events.isEmpty():
+            return current
+    merged = table.read(table.merge(events, ev.merge_latest))
+    return ev.latest_versions(events) if merged is None else merged
 
 
 LATEST_EVENT_VERSIONS_SQL = """

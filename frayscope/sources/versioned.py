@@ -10,6 +10,7 @@ retried micro-batch or a rerun gives the same result instead of a second copy.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,57 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a version (next by default) and commit it."""
-        if version is None:
-            latest = self.latest_version()
-            version = 1 if latest is None else latest + 1
+        version = self._next_version() if version is None else version
         df.write.mode("overwrite").parquet(self._version_path(version))
-        commit = self.spark.range(1).select(F.lit(version).cast("long").alias("version")).coalesce(1)
-        commit.write.mode("overwrite").parquet(f"{self._commits_path()}/c{version:012d}")
+        self._commit(version, self.spark.range(1).select(F.lit(version).cast("long").alias("version")))
+        return version
+
+    def _next_version(self) -> int:
+        return (self.latest_version() or 0) + 1
+
+    def _commit(self, version: int, content: DataFrame) -> None:
+        content.coalesce(1).write.mode("overwrite").parquet(f"{self._commits_path()}/c{version:012d}")
+
+
+class BucketedTable(VersionedTable):
+    """A versioned table whose rows lie in buckets by the hash of their key.
+
+    A merge reads and writes only the buckets that its batch touches, so a small
+    batch costs little however large the table is. Its commit lists for every
+    bucket the version that holds it; readers and replays see whole versions.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, key: str, buckets: int = 32):
+        super().__init__(spark, base)
+        self.key, self.buckets = key, buckets
+
+    def _held_in(self, version: int | None) -> dict[int, int]:
+        """Bucket -> version of its rows, as committed."""
+        if version is None:
+            return {}
+        commit = self.spark.read.schema("bucket int, held_in long").parquet(f"{self._commits_path()}/c{version:012d}")
+        return {r["bucket"]: r["held_in"] for r in commit.collect()}
+
+    def _read_buckets(self, held_in: dict[int, int]) -> DataFrame | None:
+        paths = [f"{self._version_path(version)}/_bucket={bucket}" for bucket, version in sorted(held_in.items())]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """Rows of a version (the latest committed one by default); None without any."""
+        return self._read_buckets(self._held_in(self.latest_version() if version is None else version))
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], version: int | None = None) -> int:
+        """Write and commit ``combine(stored rows or None, batch)`` for the buckets
+        that the batch touches. A given version is merged into the latest one
+        below it, so merging a batch again gives the same table."""
+        version = self._next_version() if version is None else version
+        held_in = self._held_in(self.latest_version(below=version))
+        bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
+        if touched:
+            merged = combine(self._read_buckets({b: held_in[b] for b in touched if b in held_in}), batch)
+            placed = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+            placed.write.mode("overwrite").partitionBy("_bucket").parquet(self._version_path(version))
+        rows = sorted({**held_in, **dict.fromkeys(touched, version)}.items())
+        self._commit(version, self.spark.createDataFrame(rows, "bucket int, held_in long"))
         return version

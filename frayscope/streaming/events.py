@@ -31,7 +31,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from frayscope.operators import events as ev
 from frayscope.operators import spatial as sp
 from frayscope.sources.tables import EVENT_COLUMNS, EVENT_SCHEMA
-from frayscope.sources.versioned import VersionedTable
+from frayscope.sources.versioned import BucketedTable, VersionedTable
 
 
 def event_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -132,15 +132,15 @@ def region_counts_writer(stream: DataFrame, regions: DataFrame, table: Versioned
     return stream.writeStream.foreachBatch(_versioned_merge(table, merge)).option("checkpointLocation", checkpoint_dir)
 
 
-def latest_versions_writer(stream: DataFrame, table: VersionedTable, checkpoint_dir: str) -> DataStreamWriter:
+def latest_versions_writer(stream: DataFrame, table: BucketedTable, checkpoint_dir: str) -> DataStreamWriter:
     """Keep one current row per event id; an older delivery never replaces
-    a newer one, whatever the arrival order."""
+    a newer one, whatever the arrival order. A micro-batch rewrites only the
+    buckets of its own events."""
 
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        latest = ev.latest_versions(batch)
-        return latest if current is None else ev.merge_latest(current, latest)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.merge(batch, ev.merge_latest, batch_id + 1)
 
-    return stream.writeStream.foreachBatch(_versioned_merge(table, merge)).option("checkpointLocation", checkpoint_dir)
+    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint_dir)
 
 
 def read_ingested(spark: SparkSession, clean_dir: str) -> DataFrame:

@@ -3,11 +3,15 @@ stale model is refitted."""
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import functions as F
 
+from frayscope.operators import events as ev
 from frayscope.operators import model as md
 from frayscope.plans import model as pm
-from frayscope.sources.versioned import VersionedTable
+from frayscope.sources.versioned import BucketedTable, VersionedTable
 from frayscope.streaming import events as st
 from tests.conftest import writable_copy
 
@@ -52,3 +56,21 @@ def test_stale_model_is_refitted(spark, small_dir, tmp_path):
     md.save_model(stale, stale_meta, pm.model_location(spark, data))
     assert pm.stored_model(spark, data)[2] == "fitted"
     assert pm.load_or_fit_model(spark, data).first()["action"] == "loaded"
+
+
+def test_small_batch_rewrites_only_its_buckets(spark, tmp_path):
+    def deliver(version, *rows):
+        schema = "event_id_cnty string, updated_at timestamp_ntz, fatalities long"
+        batch = spark.createDataFrame([(i, dt.datetime(2021, 1, day), n) for i, day, n in rows], schema)
+        table.merge(batch, ev.merge_latest, version)
+        return {r["event_id_cnty"]: r["fatalities"] for r in table.read().collect()}
+
+    table = BucketedTable(spark, str(tmp_path / "latest"), "event_id_cnty", buckets=16)
+    first = deliver(1, *[(f"E{k}", 5, k) for k in range(200)])
+    assert first == {f"E{k}": k for k in range(200)}
+    change = [("E7", 6, 70), ("E8", 4, 80), ("new", 1, 1)]  # newer, older and unknown
+    want = first | {"E7": 70, "new": 1}
+    assert deliver(2, *change) == want and deliver(2, *change) == want
+    written = [name for name in os.listdir(tmp_path / "latest" / "v000000000002") if name.startswith("_bucket=")]
+    assert 1 <= len(written) <= 3
+    assert deliver(3) == want and table.read(1).count() == 200
