@@ -212,6 +212,10 @@ def ingest_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
 INGEST_EVENT_LOG_SQL = INGESTED_EVENTS_SQL
 
 
+def _latest_events_table(spark: SparkSession, data_dir: str) -> BucketedTable:
+    return BucketedTable(spark, output_dir(spark, data_dir, "latest_events_by_id"), "event_id_cnty")
+
+
 def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the event log into the stored table of latest versions (one
     row per event id, the greatest updated_at winning) and return it.
@@ -219,7 +223,7 @@ def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     Only events with a version newer than the stored one are merged, and only
     the buckets they fall in are written. Reapplying the same deliveries finds
     none and writes nothing."""
-    table = BucketedTable(spark, output_dir(spark, data_dir, "latest_events"), "event_id_cnty")
+    table = _latest_events_table(spark, data_dir)
     events = read_events(spark, data_dir)
     current = table.read()
     if current is not None:

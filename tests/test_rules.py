@@ -231,13 +231,11 @@ def test_exact_case_header_wins_over_a_case_twin(spark, tmp_path):
 
 
 def test_reapplied_deliveries_write_no_new_version(spark, small_dir, tmp_path):
-    from frayscope.plans.events import latest_event_versions
-    from frayscope.sources.storage import output_dir
-    from frayscope.sources.versioned import VersionedTable
+    from frayscope.plans.events import latest_event_versions, _latest_events_table
 
     data = writable_copy(small_dir, str(tmp_path / "data"))
     first = sorted(map(tuple, latest_event_versions(spark, data).collect()), key=repr)
-    table = VersionedTable(spark, output_dir(spark, data, "latest_events"))
+    table = _latest_events_table(spark, data)
     version = table.latest_version()
     second = sorted(map(tuple, latest_event_versions(spark, data).collect()), key=repr)
-    assert first == second and table.latest_version() == version
+    assert first == second and table.latest_version() == version == 1
