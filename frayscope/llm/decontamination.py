@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frayscope.llm.common import cut_lineage, word_hashes
+from frayscope.llm.common import cut_lineage, free_name, word_hashes
 
 #: Word positions that each mask looks at; the others are free. Wherever 60 % of
 #: ``SPAN`` or more words are in place, at least one mask fits somewhere.
@@ -108,5 +108,6 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, min_share: fl
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without a benchmark passage; their columns stay as they are."""
     found = cut_lineage(find_benchmark_passages(docs, benchmark).select("doc_id").distinct())
-    found = found.withColumnRenamed("doc_id", "_found")
-    return docs.join(_small(found, found.count()), F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    found_id = free_name(docs, "found_id")
+    found = found.withColumnRenamed("doc_id", found_id)
+    return docs.join(_small(found, found.count()), F.col("doc_id").eqNullSafe(F.col(found_id)), "left_anti")

@@ -317,5 +317,5 @@ def similar_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 def drop_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     """The document with the smallest id of each group of similar ones; rows with a null id all stay."""
-    extra = similar_groups(docs, percent).where("doc_id <> component_id").select(F.col("doc_id").alias("_extra")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("_extra"), "left_anti")
+    extra = similar_groups(docs, percent).where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from frayscope.llm.common import SPACES, ascii_lower, cut_lineage, sha256_hex
+from frayscope.llm.common import SPACES, ascii_lower, cut_lineage, free_name, sha256_hex
 
 #: Shorter lines (code points without outer white space) are never removed.
 MIN_CHARS = 10
@@ -128,19 +128,17 @@ def drop_shared_lines(docs: DataFrame) -> DataFrame:
     probes = lines.select("*", shard).join(busy, "shard").select("*", F.pmod(F.xxhash64("doc_id"), "tasks").cast("int").alias("slice")).drop("tasks")
     copies = index.select("*", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")).drop("slices")
     foreign = probes.groupBy("shard", "slice").cogroup(copies.groupBy("shard", "slice")).applyInPandas(probe_shard, "doc_id long, version long, line_no int")
-    dropped = foreign.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("_dropped"))
+    dropped = foreign.groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("places"))
 
-    marked = docs.select(*carried).withColumn("_version", version).join(
-        dropped.select(F.col("doc_id").alias("_id"), F.col("version").alias("_of"), "_dropped"),
-        (F.col("doc_id") == F.col("_id")) & (F.col("_version") == F.col("_of")), "left",
-    )
+    own, gone = free_name(docs, "version"), free_name(docs, "gone")
+    marked = docs.select(*carried, version.alias(own)).join(dropped.select("doc_id", F.col("version").alias(own), F.col("places").alias(gone)), ["doc_id", own], "left")
     all_lines = _lines(F.col("text"))
-    places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_dropped")
-    kept = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(places, lambda k: F.get(all_lines, k)), "\n"))
+    places = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone)
+    kept = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(F.transform(places, lambda k: F.get(all_lines, k)), "\n"))
     return marked.select(
         *(kept.alias("text") if c == "text" else F.col(c) for c in carried),
         F.size(all_lines).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped"),
     )
 
 

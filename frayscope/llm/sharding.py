@@ -3,8 +3,8 @@
 Records are ordered by the hash of their text, so equal texts are neighbours.
 Keys sampled in proportion to record size give quantile boundaries; they cut
 the order into many small ranges, which are dealt to the shards in order by
-their exact bytes. A range that holds far more than its share, because one
-text is repeated very often, is subdivided by record id first.
+their exact bytes. A range that holds far more than its share is subdivided by
+text first. Only the copies of a text too large for even shards are parted.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ RANGES = GROUPS * GROUPS
 SAMPLES_A_RANGE = 16
 #: A range over so many times its share of bytes is subdivided.
 OVERFULL = 3
+#: Copies of a text stay together up to this share of a shard's bytes.
+MAX_TEXT_SHARE = 0.02
 #: Rows that one task numbers at most, about.
 CELL_ROWS = 200_000
 
@@ -37,7 +39,8 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
 
     ``size`` is the text's UTF-8 bytes plus one (a null text has none), so
     empty documents are spread too. Slots count from 0 in each shard without
-    gaps. Repeated ids and null ids are rows like any other; no rows give no
+    gaps. Equal texts share a shard unless they hold over ``MAX_TEXT_SHARE`` of
+    one, or over ``CELL_ROWS`` rows. Repeated ids and null ids are rows like any other; no rows give no
     rows.
     """
     text = F.coalesce("text", F.lit(""))
@@ -59,15 +62,25 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         F.when(F.col("bytes") > OVERFULL * share, F.ceil(F.col("bytes") / share)).otherwise(1),
         F.ceil(F.col("rows") / CELL_ROWS),
     ).alias("parts"))
-    cells = cut_lineage(placed.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).drop("parts", "key"))
+    texts = sized.groupBy("key").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")).where("rows > 1")
+    # At most shards / MAX_TEXT_SHARE texts, and one for each CELL_ROWS rows.
+    large = texts.where((F.col("bytes") > MAX_TEXT_SHARE * total / shards) | (F.col("rows") > CELL_ROWS)).select(
+        "key", F.ceil(F.greatest(F.col("bytes") / share, F.col("rows") / CELL_ROWS)).alias("pieces")
+    )
+    mixed = F.xxhash64("key")
+    part = F.when(F.col("pieces").isNull(), F.pmod(mixed, "parts")).otherwise(F.pmod(mixed, F.lit(1 << 40)) + (1 << 40))
+    piece = F.when(F.col("pieces").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "pieces"))
+    cells = placed.join(F.broadcast(parts), "range").join(F.broadcast(large), "key", "left")
+    cells = cut_lineage(cells.select("doc_id", "size", "text_crc32", "range", part.alias("part"), piece.alias("piece")))
 
-    in_order = Window.orderBy("range", "part")
-    dealt = cells.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    cell = ["range", "part", "piece"]
+    in_order = Window.orderBy(*cell)
+    dealt = cells.groupBy(*cell).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
     dealt = dealt.withColumn("middle", F.sum("bytes").over(in_order) - F.col("bytes") / 2)
     dealt = dealt.withColumn("shard", F.least(F.floor(F.col("middle") * shards / max(total, 1)), F.lit(shards - 1)).cast("int"))
-    dealt = dealt.withColumn("offset", F.sum("rows").over(Window.partitionBy("shard").orderBy("range", "part")) - F.col("rows"))
-    row = F.row_number().over(Window.partitionBy("range", "part").orderBy("text_crc32", "doc_id"))
+    dealt = dealt.withColumn("offset", F.sum("rows").over(Window.partitionBy("shard").orderBy(*cell)) - F.col("rows"))
+    row = F.row_number().over(Window.partitionBy(*cell).orderBy("text_crc32", "doc_id"))
     return (
-        cells.withColumn("row", row).join(dealt.select("range", "part", "shard", "offset"), ["range", "part"])
+        cells.withColumn("row", row).join(dealt.select(*cell, "shard", "offset"), cell)
         .select("doc_id", "size", "text_crc32", "shard", (F.col("offset") + F.col("row") - 1).alias("slot"))
     )

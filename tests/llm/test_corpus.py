@@ -277,27 +277,99 @@ def test_ordinary_tokens_beside_many_random_ids_are_no_secrets(spark):
     assert sum(len(found[k]) for k, _ in ids) > 1900
 
 
+def extracted(spark, pages: list[tuple]) -> dict[int, str]:
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    return {r["page_id"]: r["text"] for r in page_text.extract_main_text(table).collect()}
+
+
 def test_main_text_without_boilerplate(spark):
     page = (
         "<html><head><title>t</title><script>x='</p>'</script></head><body><nav>menu</nav><div class='cookie-notice'>ok?</div><article><h1>Title &amp; more</h1>"
         "<p>First <b>part</b>\n  here<br><p>page {k}<aside>aside</aside><div>Read on our site</div><section class='comments'><p>me too</p></section></article><footer>end"
     )
-    table = spark.createDataFrame([(k, "http://a.example/x", page.format(k=k)) for k in range(30)] + [(99, None, None), (98, "x", "plain")], "page_id long, url string, html string")
-    found = {r["page_id"]: r["text"] for r in page_text.extract_main_text(table).collect()}
-    # The same block on every page of the host belongs to its template.
-    assert found[7] == "page 7" and found[99] == "" and found[98] == "plain"
-    assert page_text.main_text(page.format(k=1), set()) == "Title & more\nFirst part here\npage 1\nRead on our site"
+    found = extracted(spark, [(k, "http://a.example/x", page.format(k=k)) for k in range(30)] + [(99, None, None), (98, "x", "plain"), (97, "x", "")])
+    # Whatever the article repeats on every page is still part of it.
+    assert found[7] == "Title & more\nFirst part here\npage 7\nRead on our site"
+    assert (found[99], found[98], found[97]) == ("", "plain", "")
+    assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_template_of_a_host_without_marked_articles(spark):
+    rng = random.Random(21)
+    frame = "<div id=top><p>Our kitchen</p><p>Recipes of the week</p></div><div>{offer}</div><div id=page><h1>{title}</h1><h2>Ingredients</h2><p>{a}</p><h2>Method</h2><p>{b}</p></div><div><p>Call us</p><p>All rights reserved</p></div>"
+    offer = "<p>Knives</p><p>Half price</p><p>Only today</p>"
+    pages, expected = [], {}
+    for k in range(90):
+        title, a, b = f"Dish {k}", prose(rng, 20), prose(rng, 40)
+        pages.append((k, f"http://c.example/{k}", frame.format(offer=offer if k % 3 == 0 else "", title=title, a=a, b=b)))
+        expected[k] = "\n".join([title, "Ingredients", a, "Method", b])
+    assert extracted(spark, pages) == expected
+
+
+def test_template_classes_equal_those_of_a_plain_comparison(spark):
+    rng = random.Random(22)
+    pages = []
+    for k in range(80):
+        blocks = [f"<p>always {i}</p>" for i in range(4)] + [f"<p>own {k} {i}</p>" for i in range(3)]
+        blocks[2:2] = [f"<p>some {i}</p>" for i in range(3)] if k % 2 else []
+        pages.append((f"{'d' if rng.random() < 0.6 else 'e'}.example", f"<body>{''.join(blocks)}"))
+    vectors: dict[tuple, list[int]] = {}
+    for host in {h for h, _ in pages}:
+        own = [[t.key for t in page_text.page_tokens(html)] for h, html in pages if h == host]
+        for key in {key for page in own for key in page}:
+            vectors.setdefault((host, tuple(key in page for page in own)), []).append(key)
+    least = page_text.MIN_PAGES
+    expected = {(h, frozenset(keys)) for (h, on), keys in vectors.items() if sum(on) >= least and len(keys) >= page_text.MIN_TOKENS}
+    found = page_text.host_templates(spark.createDataFrame(pages, "host string, html string")).collect()
+    assert {(r["host"], frozenset(c["keys"])) for r in found for c in r["classes"]} == expected and expected
+
+
+def test_text_that_looks_like_boilerplate_stays():
+    def text(html: str) -> str:
+        return page_text.main_text(html, [])
+
+    assert text("<article><pre><code>x = 1 <span class='token comment'># one</span></code></pre></article>") == "x = 1 # one"
+    assert text("<article><div class='share-price'>12.40</div><div class='share-buttons'>post it</div></article>") == "12.40"
+    assert text("<article>teaser</article><div><p>The whole story is told here</p></div>") == "teaser\nThe whole story is told here"
+    assert text("<div class='no-sidebar'>wide</div><div class='left-sidebar'>links</div>") == "wide"
+
+
+def test_broken_markup_is_read_as_far_as_it_goes():
+    assert page_text.main_text("<p>a<![x y[<p>b", []) == "ab"
+    assert page_text.main_text("<p>a<![if x]>b<![endif]></p>c", []) == "ab\nc"
+    assert page_text.main_text("<p>before</p><!-- never closed <p>x</p>", []) == "before"
+    rng = random.Random(23)
+    for _ in range(3000):
+        page_text.main_text("".join(rng.choices(["<", ">", "!", "--", "[", "]", "/", "p", "div", " ", "=", "'", "&#", "x", ";", "?", "\x00", "\ud800", "<article>", "<![CDATA["], k=12)), [])
 
 
 def test_article_served_under_many_addresses_keeps_its_text(spark):
     page = "<body><p>visit {k}</p><article><h1>{title}</h1><p>Its only part</p></article></body>"
     copies = [(k, f"http://b.example/?from={k}", page.format(k=k, title="Copied")) for k in range(120)]
     others = [(k, f"http://b.example/{k}", page.format(k=k, title=f"Other {k}").replace("only", str(k))) for k in range(120, 145)]
-    table = spark.createDataFrame(copies + others, "page_id long, url string, html string")
-    found = {r["page_id"]: r["text"] for r in page_text.extract_main_text(table).collect()}
+    found = extracted(spark, copies + others)
     assert found[7] == "Copied\nIts only part" and found[129] == "Other 129\nIts 129 part"
 
 
+def test_columns_of_any_name_pass_through(spark, rows):
+    names = ["_id", "_version", "_dropped", "_of", "_extra", "_found", "version", "gone", "found_id", "Gone_"]
+    table = spark.createDataFrame([(r[0], r[1], *range(len(names))) for r in rows], ", ".join(["doc_id long", "text string", *(f"{n} long" for n in names)]))
+    benchmark = spark.createDataFrame([(1, rows[3][1])], "item_id long, text string")
+    for kept in (line_dedup.drop_shared_lines(table), jaccard.drop_similar(table), decontamination.drop_contaminated(table, benchmark)):
+        assert kept.columns[: len(table.columns)] == table.columns
+        found = kept.collect()
+        assert found and all(tuple(r)[2 : 2 + len(names)] == tuple(range(len(names))) for r in found)
+
+
+def test_equal_texts_share_a_shard(spark):
+    many = spark.range(30_000).selectExpr("id as doc_id", "if(id % 2 = 0, 'copied text', concat('text ', cast(floor(id / 4) as string))) as text")
+    placed = sharding.shard_documents(many, 8).collect()
+    shards: dict[int, set[int]] = {}
+    for r in placed:
+        shards.setdefault(r["text_crc32"], set()).add(r["shard"])
+    assert len(placed) == 30_000 and sorted(map(len, shards.values()))[-2:][0] == 1
+
+
 def test_attention_probabilities_add_up_and_see_no_later_token():
     rng = np.random.default_rng(1)
     tokens = np.tile([2, 3, 4, 5, 1], 400)
