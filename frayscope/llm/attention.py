@@ -10,15 +10,18 @@ re-estimated from the tokens each of them accounts for.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 CONTEXT, STRIDE, WIDTH, EXPERTS = 32, 16, 16, 64
-#: Windows that are computed together.
-BATCH = 2048
-#: Ids of the two special tokens: a subword not seen in training, and the end of a text.
-UNKNOWN, END = 0, 1
+#: Windows that are computed together; their arrays fit into a processor's cache.
+BATCH = 256
+#: Id of the end of a text.
+END = 0
+#: Training steps between two estimates of the experts, and the weight of the overall frequencies in them.
+RENEW, PRIOR = 8, 20
 _HIDDEN = np.float32(-1e9)
 #: Distance between each scored token and each token of its window; negative: still to come.
 _DISTANCE = np.arange(CONTEXT - STRIDE, CONTEXT)[:, None] - np.arange(CONTEXT)
@@ -38,14 +41,12 @@ def windows(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[text] + STRIDE * within, starts[text], ends[text]
 
 
-def summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """Sum of the values (last axis kept) of each of ``size`` rows."""
+def summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the sum of the values (last axis kept) of each."""
     rows, values = rows.ravel(), values.reshape(rows.size, -1)
     order = np.argsort(rows, kind="stable")
     found, first = np.unique(rows[order], return_index=True)
-    out = np.zeros((size, values.shape[1]), np.float32)
-    out[found] = np.add.reduceat(values[order], first, axis=0)
-    return out
+    return found, np.add.reduceat(values[order], first, axis=0)
 
 
 @dataclass
@@ -59,6 +60,8 @@ class AttentionModel:
     by_token: np.ndarray
     mix: np.ndarray
     experts: np.ndarray
+    #: Tokens that each expert accounts for, from which ``experts`` are estimated.
+    credits: np.ndarray | None = None
 
     @staticmethod
     def new(tokens: np.ndarray, size: int, seed: int) -> AttentionModel:
@@ -95,17 +98,38 @@ class AttentionModel:
         shares = weights * self.experts[target]
         return {"context": context, "last": last, "target": target, "q": q, "k": k, "v": v, "attention": scores, "attended": attended, "weights": weights, "shares": shares, "p": shares.sum(-1)}
 
-    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Natural log-probability of every target, each scored once."""
-        out = np.zeros(len(inputs))
+    def passes(self, inputs: np.ndarray, targets: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
+        """Every target once: its places, where they are in the batch, and what ``forward`` finds for the batch."""
         first, starts, stops = windows(ends)
         for k in range(0, len(first), BATCH):
             part = slice(k, k + BATCH)
-            p = self.forward(inputs, targets, first[part], starts[part])["p"]
             at = first[part, None] + np.arange(STRIDE)
             own = at < stops[part, None]
-            out[at[own]] = np.log(np.maximum(p[own], 1e-30))
-        return out
+            yield at[own], own, self.forward(inputs, targets, first[part], starts[part])
+
+    def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray, ends: np.ndarray, among: np.ndarray | None = None) -> np.ndarray:
+        """Natural log-probability of every target; with ``among``, of any of the tokens marked there, in a second row."""
+        marked = None if among is None else among.astype(np.float32) @ self.experts
+        out = np.zeros((1 if among is None else 2, len(inputs)))
+        for places, own, found in self.passes(inputs, targets, ends):
+            out[0, places] = found["p"][own]
+            if among is not None:
+                out[1, places] = (found["weights"] @ marked)[own]
+        np.log(np.maximum(out, 1e-30), out=out)
+        return out[0] if among is None else out
+
+    def expert_credits(self, inputs: np.ndarray, targets: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many occurrences of each token each expert accounts for."""
+        credits = np.zeros_like(self.experts)
+        for _, own, found in self.passes(inputs, targets, ends):
+            rows, sums = summed(found["target"][own], found["shares"][own] / np.maximum(found["p"][own], np.float32(1e-30))[:, None])
+            credits[rows] += sums
+        return credits
+
+    def learn_experts(self, credits: np.ndarray) -> None:
+        """Estimate the experts again, with further ``credits``."""
+        self.credits = credits if self.credits is None else self.credits + credits
+        self.experts = (self.credits / self.credits.sum(0)).astype(np.float32)
 
 
 def train(inputs: np.ndarray, targets: np.ndarray, ends: np.ndarray, size: int, steps: int = 1500, batch: int = 256, rate: float = 0.3, seed: int = 1) -> AttentionModel:
@@ -115,12 +139,12 @@ def train(inputs: np.ndarray, targets: np.ndarray, ends: np.ndarray, size: int,
         return model
     rng = np.random.default_rng(seed)
     first, starts, stops = windows(ends)
-    trained = ["query", "key", "value", "by_distance", "by_token", "mix"]
-    squares = {name: np.full_like(getattr(model, name), 1e-4) for name in trained}
+    squares = {name: np.full_like(getattr(model, name), 1e-4) for name in ("query", "key", "value", "by_distance", "by_token", "mix")}
     prior = (np.bincount(targets, minlength=size) + 0.1)[:, None] / (len(targets) + 0.1 * size)
+    prior = (PRIOR * prior).astype(np.float32)
     counted = model.experts * np.float32(batch * STRIDE)
     causal = np.maximum(_DISTANCE, 0)
-    for _ in range(steps):
+    for step in range(steps):
         pick = rng.integers(0, len(first), batch)
         f = model.forward(inputs, targets, first[pick], starts[pick])
         own = (first[pick, None] + np.arange(STRIDE) < stops[pick, None])[..., None]
@@ -131,18 +155,20 @@ def train(inputs: np.ndarray, targets: np.ndarray, ends: np.ndarray, size: int,
         slope = back @ f["v"].transpose(0, 2, 1)
         slope = f["attention"] * (slope - (slope * f["attention"]).sum(-1, keepdims=True))
         gradients = {
-            "query": summed(f["last"], slope @ f["k"], size),
-            "key": summed(f["context"], slope.transpose(0, 2, 1) @ f["q"], size),
-            "value": summed(f["context"], f["attention"].transpose(0, 2, 1) @ back, size),
-            "by_token": summed(f["last"], error, size),
-            "by_distance": np.bincount(causal.ravel(), slope.sum(0).ravel(), CONTEXT).astype(np.float32),
-            "mix": f["attended"].reshape(-1, WIDTH).T @ error.reshape(-1, EXPERTS),
+            "query": summed(f["last"], slope @ f["k"]),
+            "key": summed(f["context"], slope.transpose(0, 2, 1) @ f["q"]),
+            "value": summed(f["context"], f["attention"].transpose(0, 2, 1) @ back),
+            "by_token": summed(f["last"], error),
+            "by_distance": (slice(None), np.bincount(causal.ravel(), slope.sum(0).ravel(), CONTEXT).astype(np.float32)),
+            "mix": (slice(None), f["attended"].reshape(-1, WIDTH).T @ error.reshape(-1, EXPERTS)),
         }
-        for name, gradient in gradients.items():
-            squares[name] += gradient * gradient
-            getattr(model, name)[...] -= np.float32(rate) * gradient / np.sqrt(squares[name])
-        counted *= np.float32(0.995)
-        counted += summed(f["target"], credit, size)
-        smooth = counted + 20 * prior
-        model.experts = (smooth / smooth.sum(0)).astype(np.float32)
+        for name, (rows, gradient) in gradients.items():
+            squares[name][rows] += gradient * gradient
+            getattr(model, name)[rows] -= np.float32(rate) * gradient / np.sqrt(squares[name][rows])
+        rows, sums = summed(f["target"], credit)
+        counted[rows] += sums
+        if step % RENEW == RENEW - 1:
+            counted *= np.float32(0.995**RENEW)
+            model.credits = None
+            model.learn_experts(counted + prior)
     return model

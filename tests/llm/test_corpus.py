@@ -398,3 +398,16 @@ def test_scores_and_base_of_texts(docs, rows, empty, ranks):
         assert (row["held_out"], row["n_tokens"], row["n_known"], row["train_tokens"]) == (held[doc_id], len(tokens), sum(w in counts for w in tokens), total)
         assert row["score"] < 0
     assert language_model.score_documents(empty, ranks).count() == 0
+
+
+def test_probabilities_of_all_texts_add_up_to_at_most_one(spark, ranks, monkeypatch):
+    rng = random.Random(31)
+    vocabulary = ["the", "there", "a", "an", "thing", "re", "é", "x-1", "\u00a0y"]
+    texts = [" ".join(rng.choices(vocabulary, k=rng.randint(0, 3))) for _ in range(400)]
+    texts += ["", *vocabulary, *(f"{a} {b}" for a in vocabulary for b in vocabulary)]
+    table = spark.createDataFrame([(k, t, "en" if k % 3 else "fr") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    # With the second figure, most of the words are not common, and their counts are joined.
+    for common in (language_model.COMMON_WORDS, 6):
+        monkeypatch.setattr(language_model, "COMMON_WORDS", common)
+        scores = {texts[r["doc_id"]]: r["score"] for r in language_model.score_documents(table, ranks).collect()}
+        assert 0.5 < sum(10**score for text, score in scores.items() if len(text.split(" ")) <= 2) <= 1
