@@ -17,7 +17,7 @@ import numpy as np
 
 CONTEXT, STRIDE, WIDTH, EXPERTS = 32, 16, 16, 64
 #: Windows that are computed together; their arrays fit into a processor's cache.
-BATCH = 256
+BATCH = 512
 #: Id of the end of a text.
 END = 0
 #: Training steps between two estimates of the experts, and the weight of the overall frequencies in them.
