@@ -8,10 +8,10 @@ no watermark is set, and every total is kept per key for good.
   quarantine of rows with an invalid date). File sinks are exactly-once:
   their commit log records which files belong to the table, so a restart
   after a stop neither loses nor repeats a row.
-* Monthly counts are a stateful streaming aggregation; region counts and
-  latest versions are merged per micro-batch. All three are kept in a
-  :class:`VersionedTable` from ``foreachBatch``. Batch ``b`` reads the latest committed version below
-  ``b + 1``, merges its rows and writes version ``b + 1``. A replayed batch
+* Monthly counts, region counts and latest versions are merged per
+  micro-batch into a :class:`VersionedTable` from ``foreachBatch``. Batch
+  ``b`` reads the latest committed version below ``b + 1``, merges its rows
+  and writes version ``b + 1``. A replayed batch
   (after a failure between writing and committing) recomputes the same
   version from the same prior state, so totals are never counted twice.
 
@@ -92,37 +92,13 @@ def _add_totals(keys: list[str], value: str, delta_of: Callable[[DataFrame], Dat
     return merge
 
 
-def _replace_keys(keys: list[str]):
-    """Merge that replaces the stored rows of the keys a batch emits."""
-
-    def merge(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        return kept.unionByName(batch)
-
-    return merge
-
-
 def monthly_incidents_writer(stream: DataFrame, table: VersionedTable, checkpoint_dir: str) -> DataStreamWriter:
-    """Keep (year_month, iso, incidents) totals up to date.
-
-    A stateful streaming aggregation keeps the running count of every
-    (month, country) in the state store (bounded by countries x months; no
-    watermark, so a row arriving years late still updates its month). Each
-    micro-batch emits the totals it changed, and the sink replaces those
-    keys in the stored table; re-emitting a batch's totals changes nothing.
-    """
-    counts = (
-        ev.clean_events(stream.select("iso", "event_date"))
-        .groupBy("year_month", "iso")
-        .agg(F.count(F.lit(1)).alias("incidents"))
-    )
-    return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_versioned_merge(table, _replace_keys(["year_month", "iso"])))
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    """Keep (year_month, iso, incidents) totals up to date; each batch's counts
+    are added to the stored totals, so a row arriving years late still updates
+    its month. A batch costs its own rows and one small table (bounded by
+    countries x months)."""
+    merge = _add_totals(["year_month", "iso"], "incidents", ev.monthly_incidents)
+    return stream.select("iso", "event_date").writeStream.foreachBatch(_versioned_merge(table, merge)).option("checkpointLocation", checkpoint_dir)
 
 
 def region_counts_writer(stream: DataFrame, regions: DataFrame, table: VersionedTable, checkpoint_dir: str) -> DataStreamWriter:

@@ -41,6 +41,19 @@ def test_replayed_batch_does_not_double_count(spark, tmp_path):
     assert got == {("2021-01", "048"): 3}
 
 
+def test_monthly_stream_keeps_its_totals_in_the_table_alone(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), tmp_path / "checkpoint"
+    table = VersionedTable(spark, str(tmp_path / "table"))
+    deliveries = [("a", "2021-01-02", "48"), ("b", "2021-02-03", "048")], [("c", "2021-01-09", "048"), ("d", "no date", "048")]
+    for rows in deliveries:
+        _events(spark, rows).write.mode("append").parquet(landing)
+        for _ in range(2):  # started again without new rows
+            st.run_available(st.monthly_incidents_writer(st.event_stream(spark, landing), table, str(checkpoint)))
+    assert {tuple(r) for r in table.read().collect()} == {("2021-01", "048", 2), ("2021-02", "048", 1)}
+    # A state store would be read and written whole for every batch, however small.
+    assert checkpoint.exists() and not (checkpoint / "state").exists()
+
+
 def test_stale_model_is_refitted(spark, small_dir, tmp_path):
     data = writable_copy(small_dir, str(tmp_path / "data"))
     fitted, meta, action = pm.stored_model(spark, data)
