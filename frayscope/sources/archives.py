@@ -9,7 +9,7 @@ error, and an archive is never read beside its plain file.
   listing selects only paths, so no file content is read for it.
 * Plain files go through Spark's CSV reader.
 * Archives are read as ``binaryFile`` rows (one task per file) and decoded
-  on executors by ``mapInPandas``: the xz stream is decompressed and parsed
+  on executors by ``mapInArrow``: the xz stream is decompressed and parsed
   in bounded chunks with pyarrow, then bound to columns by header name.
   A corrupt archive fails its task and so the job.
 """
@@ -21,7 +21,8 @@ import lzma
 import posixpath
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.csv as pacsv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -63,27 +64,21 @@ def choose_files(spark: SparkSession, names: list[str]) -> tuple[list[str], list
 
 
 def _decode_archives(columns: list[str], block_size: int):
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow as pa
-        import pyarrow.csv as pacsv
-
-        for batch in batches:
-            for content in batch["content"]:
-                stream = lzma.open(io.BytesIO(content))
-                reader = pacsv.open_csv(
-                    stream,
-                    read_options=pacsv.ReadOptions(block_size=block_size),
-                    parse_options=pacsv.ParseOptions(newlines_in_values=True, double_quote=True),
-                    convert_options=pacsv.ConvertOptions(
-                        column_types={c: pa.string() for c in columns},
-                        strings_can_be_null=False,
-                    ),
-                )
-                names = reader.schema.names
-                for record_batch in reader:
-                    frame = record_batch.to_pandas()
-                    out = pd.DataFrame({c: frame[c] if c in names else None for c in columns})
-                    yield out.astype(object).where(out.notna(), None)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (value for batch in batches for value in batch.column("content")):
+            reader = pacsv.open_csv(
+                lzma.open(io.BytesIO(content.as_py())),
+                read_options=pacsv.ReadOptions(block_size=block_size),
+                parse_options=pacsv.ParseOptions(newlines_in_values=True, double_quote=True),
+                convert_options=pacsv.ConvertOptions(
+                    column_types={c: pa.string() for c in columns},
+                    strings_can_be_null=False,
+                ),
+            )
+            names = reader.schema.names
+            for rows in reader:
+                absent = pa.nulls(rows.num_rows, pa.string())
+                yield pa.RecordBatch.from_arrays([rows.column(c) if c in names else absent for c in columns], columns)
 
     return decode
 
@@ -92,7 +87,7 @@ def read_archives_text(spark: SparkSession, archives: list[str], columns: list[s
     """All-text rows of xz-compressed header CSV files, columns by name."""
     schema = StructType([StructField(c, StringType()) for c in columns])
     files = spark.read.format("binaryFile").load(archives).select("content")
-    return files.mapInPandas(_decode_archives(columns, block_size), schema)
+    return files.mapInArrow(_decode_archives(columns, block_size), schema)
 
 
 def scan_archives(spark: SparkSession, names: list[str], schema: StructType) -> DataFrame:
