@@ -82,27 +82,51 @@ class BucketedTable(VersionedTable):
 
     A merge reads and writes only the buckets that its batch touches, so a small
     batch costs little however large the table is. Its commit lists for every
-    bucket the version that holds it; readers and replays see whole versions.
+    bucket the versions that hold it; readers and replays see whole versions.
+
+    With ``layers``, a merge adds its batch to a bucket as a layer beside the
+    stored ones, and readers combine them. Once a bucket has that many layers of
+    one level, the next merge turns them into one of the level above. A row is then
+    written again a few times in all, and not with every batch that touches its bucket.
     """
 
-    def __init__(self, spark: SparkSession, base: str, key: str, buckets: int = 32):
+    def __init__(self, spark: SparkSession, base: str, key: str, buckets: int = 32, layers: int = 0):
         super().__init__(spark, base)
-        self.key, self.buckets = key, buckets
-
-    def _held_in(self, version: int | None) -> dict[int, int]:
-        """Bucket -> version of its rows, as committed."""
-        if version is None:
-            return {}
-        commit = self.spark.read.schema("bucket int, held_in long").parquet(f"{self._commits_path()}/c{version:012d}")
-        return {r["bucket"]: r["held_in"] for r in commit.collect()}
-
-    def _read_buckets(self, held_in: dict[int, int]) -> DataFrame | None:
-        paths = [f"{self._version_path(version)}/_bucket={bucket}" for bucket, version in sorted(held_in.items())]
+        self.key, self.buckets, self.layers = key, buckets, layers
+
+    def _held_in(self, version: int | None) -> dict[int, dict[int, int]]:
+        """Bucket -> versions of its rows, each with its level, as committed."""
+        held: dict[int, dict[int, int]] = {}
+        if version is not None:
+            commit = self.spark.read.schema("bucket int, held_in long, level int").parquet(f"{self._commits_path()}/c{version:012d}")
+            for row in commit.collect():
+                held.setdefault(row["bucket"], {})[row["held_in"]] = row["level"] or 0
+        return held
+
+    def _read_buckets(self, held_in: dict[int, dict[int, int]]) -> DataFrame | None:
+        paths = [f"{self._version_path(version)}/_bucket={bucket}" for bucket, versions in sorted(held_in.items()) for version in sorted(versions)]
         return self.spark.read.parquet(*paths) if paths else None
 
-    def read(self, version: int | None = None) -> DataFrame | None:
-        """Rows of a version (the latest committed one by default); None without any."""
-        return self._read_buckets(self._held_in(self.latest_version() if version is None else version))
+    def read(self, version: int | None = None, combine: Callable[[DataFrame | None, DataFrame], DataFrame] | None = None) -> DataFrame | None:
+        """Rows of a version (the latest committed one by default); None without any.
+        A table with layers needs the ``combine`` of its merges."""
+        held_in = self._held_in(self.latest_version() if version is None else version)
+        rows = self._read_buckets(held_in)
+        if all(len(versions) == 1 for versions in held_in.values()):
+            return rows
+        if combine is None:
+            raise ValueError("the table has layers: reading it needs the function that combines them")
+        return combine(None, rows)
+
+    def _replaced(self, versions: dict[int, int]) -> tuple[dict[int, int], int]:
+        """The stored layers of a bucket that its next layer takes in, and the level of that layer."""
+        if not self.layers:
+            return versions, 0
+        level, replaced = 0, {}
+        while len(same := {v: at for v, at in versions.items() if at == level}) >= self.layers:
+            replaced |= same
+            level += 1
+        return replaced, level
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame], version: int | None = None) -> int:
         """Write and commit ``combine(stored rows or None, batch)`` for the buckets
@@ -111,11 +135,15 @@ class BucketedTable(VersionedTable):
         version = self._next_version() if version is None else version
         held_in = self._held_in(self.latest_version(below=version))
         bucket = F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
-        touched = [r[0] for r in batch.select(bucket).distinct().collect()]
-        if touched:
-            merged = combine(self._read_buckets({b: held_in[b] for b in touched if b in held_in}), batch)
+        replaced = {}
+        for (b,) in batch.select(bucket).distinct().collect():
+            stored = held_in.get(b, {})
+            replaced[b], level = self._replaced(stored)
+            held_in[b] = {v: at for v, at in stored.items() if v not in replaced[b]} | {version: level}
+        if replaced:
+            merged = combine(self._read_buckets(replaced), batch)
             placed = merged.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
             placed.write.mode("overwrite").partitionBy("_bucket").parquet(self._version_path(version))
-        rows = sorted({**held_in, **dict.fromkeys(touched, version)}.items())
-        self._commit(version, self.spark.createDataFrame(rows, "bucket int, held_in long"))
+        rows = [(b, v, level) for b, versions in sorted(held_in.items()) for v, level in sorted(versions.items())]
+        self._commit(version, self.spark.createDataFrame(rows, "bucket int, held_in long, level int"))
         return version

@@ -110,8 +110,8 @@ def region_counts_writer(stream: DataFrame, regions: DataFrame, table: Versioned
 
 def latest_versions_writer(stream: DataFrame, table: BucketedTable, checkpoint_dir: str) -> DataStreamWriter:
     """Keep one current row per event id; an older delivery never replaces
-    a newer one, whatever the arrival order. A micro-batch rewrites only the
-    buckets of its own events."""
+    a newer one, whatever the arrival order. A micro-batch writes only to the
+    buckets of its own events; a table with layers is read with ``merge_latest``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, ev.merge_latest, batch_id + 1)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from frayscope.operators import events as ev
@@ -87,3 +88,22 @@ def test_small_batch_rewrites_only_its_buckets(spark, tmp_path):
     written = [name for name in os.listdir(tmp_path / "latest" / "v000000000002") if name.startswith("_bucket=")]
     assert 1 <= len(written) <= 3
     assert deliver(3) == want and table.read(1).count() == 200
+
+
+def test_layers_are_combined_and_rarely_written_again(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "latest"), "event_id_cnty", buckets=2, layers=3)
+    want, written = {}, 0
+    for version in range(1, 10):
+        # Every delivery renews ten events, sends an old version of another ten and adds twenty.
+        sent = {f"E{k}": 100 - version if k < 10 else 100 + version for k in range(20)} | {f"V{version}-{k}": 1 for k in range(20)}
+        rows = [(i, dt.datetime(2021, 1, 1) + dt.timedelta(days=day), day) for i, day in sent.items()]
+        batch = spark.createDataFrame(rows, "event_id_cnty string, updated_at timestamp_ntz, fatalities long")
+        for _ in range(2 if version in (4, 9) else 1):  # merging a batch again changes nothing
+            table.merge(batch, ev.merge_latest, version)
+        want |= {i: max(day, want.get(i, 0)) for i, day in sent.items()}
+        current = table.read(combine=ev.merge_latest).collect()
+        assert len(current) == len(want) and {r["event_id_cnty"]: r["fatalities"] for r in current} == want
+        written += spark.read.parquet(str(tmp_path / "latest" / f"v{version:012d}")).count()
+    assert written < 2 * 9 * 40
+    with pytest.raises(ValueError, match="layers"):
+        table.read()
