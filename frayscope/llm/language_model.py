@@ -7,9 +7,9 @@ training documents of each language, weighted by how well each language explains
 the words before it. A text is the product of its words and an end, so the
 probabilities of all texts add up to at most one.
 
-The weights of the attention model are trained on a bounded sample of passages.
-The distributions that it mixes are then estimated from ``LEARNED_SHARE`` of all
-training documents, in partitions, so they learn more from a larger corpus.
+Every parameter of the attention model is estimated from all training documents,
+whole, in partitions whose counts add up. That estimate starts from a model of some
+passages, which only settles what each expert is about.
 
 Word counts cover every training document. Those of the most common words, at
 most ``COMMON_WORDS``, go to every task by language; counts of all others are
@@ -36,8 +36,11 @@ from frayscope.llm.common import cut_lineage, text_words, word_hashes
 
 #: A word is common when its share of all tokens is at least one in so many.
 COMMON_WORDS = 2_000_000
-SAMPLE_PASSAGES, PASSAGE_WORDS = 4000, 512
-LEARNED_SHARE = 1 / 16
+START_PASSAGES, PASSAGE_WORDS = 4000, 512
+#: Training words that a task learns from at least, if that leaves no core idle.
+LEARNED_WORDS = 20_000_000
+#: Groups of tokens whose counts are added up together.
+TOKEN_GROUPS = 256
 LANGUAGES = 8
 #: Characters that are scored together.
 CHUNK = 1_000_000
@@ -88,6 +91,11 @@ class Scorer:
         self.hashes, self.places = np.zeros(0, np.int64), np.zeros(0, np.int64)
         self.sequence([[]])
 
+    def make_room(self) -> None:
+        """Forget the remembered words once there are too many."""
+        if self.encoding is None or len(self.lengths) > KEPT_WORDS:
+            self.prepare()
+
     def spell(self, words: list[bytes]) -> np.ndarray:
         """Model ids of the subwords of all words, one word after another."""
         spaced = [" " + w.decode("utf-8", "replace") for w in words]
@@ -132,8 +140,7 @@ class Scorer:
         such a word in training adds its ``gain`` to the word's probability here,
         as a multiple of it.
         """
-        if self.encoding is None or len(self.lengths) > KEPT_WORDS:
-            self.prepare()
+        self.make_room()
         sequence, ends = self.sequence(texts)
         inputs, targets, stops, starts = self.layout(sequence, ends)
         first = np.concatenate([[0], ends[:-1]])
@@ -204,7 +211,7 @@ def _batches(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
 def fit_scorer(docs: DataFrame, counts: DataFrame, ranks: dict[bytes, int], tokens: int) -> Scorer:
     """Train the attention model on ``docs`` and fetch the counts of common words."""
     n_docs = counts.where(F.col("word") == F.xxhash64(F.lit(END_OF_TEXT))).select("n").first()
-    share = SAMPLE_PASSAGES / max(n_docs["n"] if n_docs else 1, 1)
+    share = START_PASSAGES / max(n_docs["n"] if n_docs else 1, 1)
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.size("words") - PASSAGE_WORDS, F.lit(1))).cast("int") + 1
     passages = docs.where(_draw("passage") < share).select("doc_id", text_words(F.col("text")).alias("words"))
     passages = passages.select("doc_id", F.array_join(F.slice("words", start, PASSAGE_WORDS), " ").alias("text"))
@@ -216,33 +223,41 @@ def fit_scorer(docs: DataFrame, counts: DataFrame, ranks: dict[bytes, int], toke
     scorer = Scorer(ranks, None, common["word"].to_numpy(), by_language, np.nan_to_num(totals))
     scorer.prepare()
     inputs, targets, stops, _ = scorer.layout(*scorer.sequence(map(_words, texts or [""])))
-    scorer.model = attention.train(inputs, targets, stops, len(scorer.begins))
-    learn_from_all(docs.where(_draw("learned") < LEARNED_SHARE), scorer)
+    # A few passages are learned after fewer steps.
+    scorer.model = attention.train(inputs, targets, stops, len(scorer.begins), steps=min(max(len(inputs) // 200, 200), 3000))
+    learn_from_all(docs, scorer, tokens)
     return scorer
 
 
-def learn_from_all(docs: DataFrame, scorer: Scorer) -> None:
-    """Estimate the model's experts from whole documents, each partition on its own, and add up."""
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
+def learn_from_all(docs: DataFrame, scorer: Scorer, tokens: int) -> None:
+    """Estimate the attention model from all documents, each partition on its own, and add up."""
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast(scorer)
+    size = len(scorer.begins)
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        own, credits = shared.value, None
+        own, credits = shared.value, attention.Credits.none(size)
         for batch in batches:
             for rows in _batches(batch):
-                own.prepare()
+                own.make_room()
                 inputs, targets, stops, _ = own.layout(*own.sequence(map(_words, rows["text"])))
-                found = own.model.expert_credits(inputs, targets, stops)
-                credits = found if credits is None else credits + found
-        if credits is not None:
-            seen = np.flatnonzero(credits.any(1))
-            yield pd.DataFrame({"token": seen, "credits": list(credits[seen])})
-
-    parts = docs.select("text").mapInPandas(learn, "token int, credits array<float>")
-    summed = parts.groupBy("token").agg(*[F.sum(F.get("credits", F.lit(k))).cast("float").alias(f"c{k}") for k in range(attention.EXPERTS)]).toArrow()
-    credits = np.zeros_like(scorer.model.experts)
-    credits[summed["token"].to_numpy()] = np.array([summed[f"c{k}"].to_numpy() for k in range(attention.EXPERTS)]).T
-    scorer.model.learn_experts(credits)
-    scorer.model.credits = None
+                own.model.credit(inputs, targets, attention.windows(stops), credits)
+        seen, found = credits.rows()
+        for k in range(0, len(seen), 4096):
+            yield pd.DataFrame({"token": seen[k : k + 4096], "credits": [row.tobytes() for row in found[k : k + 4096]]})
+
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        found = np.frombuffer(b"".join(rows["credits"]), np.float32).reshape(len(rows), -1)
+        seen, sums = attention.summed(rows["token"].to_numpy(), found)
+        return pd.DataFrame({"token": seen, "credits": [row.tobytes() for row in sums]})
+
+    schema = "token int, credits binary"
+    tasks = max(2 * context.defaultParallelism, tokens // LEARNED_WORDS)
+    parts = docs.select("text").coalesce(tasks).mapInPandas(learn, schema)
+    summed = parts.groupBy(F.pmod("token", F.lit(TOKEN_GROUPS))).applyInPandas(add, schema).toArrow()
+    if summed.num_rows:
+        found = np.frombuffer(b"".join(summed["credits"].to_pylist()), np.float32).reshape(summed.num_rows, -1)
+        scorer.model.learn(attention.Credits.of_rows(size, summed["token"].to_numpy(), found))
     shared.unpersist()
 
 

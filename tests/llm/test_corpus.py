@@ -384,6 +384,20 @@ def test_attention_probabilities_add_up_and_see_no_later_token():
     assert np.allclose(model.log_probabilities(inputs, tokens, ends)[:31], model.log_probabilities(later, tokens, ends)[:31])
 
 
+def test_language_model_learns_from_every_document(spark, ranks, monkeypatch):
+    texts = [f"word{k} and other{k % 7} words" for k in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    learned, learn = [], attention.AttentionModel.learn
+    monkeypatch.setattr(language_model, "START_PASSAGES", 20)
+    monkeypatch.setattr(attention.AttentionModel, "learn", lambda model, credits: (learned.append(credits.given.sum()), learn(model, credits)))
+    language_model.score_documents(docs, ranks)
+    scorer = language_model.Scorer(ranks, None, np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros(1))
+    scorer.prepare()
+    training = [r["text"].encode().split() for r in docs.where(~language_model.is_held_out(docs["doc_id"])).collect()]
+    subwords = scorer.layout(*scorer.sequence(training))[1]
+    assert math.isclose(learned[-1], len(subwords), rel_tol=1e-3)
+
+
 def test_scores_and_base_of_texts(docs, rows, empty, ranks):
     import zlib
 
