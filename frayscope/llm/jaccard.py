@@ -203,13 +203,14 @@ def _shingle_sets(wanted: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataF
             yield pd.DataFrame({"node": batch["node"], "shingles": [shingle_hashes(t, known).tobytes() for t in batch["text"]]})
 
     texts = docs.select("doc_id", "text").join(_small(wanted, wanted.count()), F.col("doc_id") == F.col("first_id"))
-    return cut_lineage(texts.select("node", "text").mapInPandas(shingles, "node long, shingles binary"))
+    return texts.select("node", "text").mapInPandas(shingles, "node long, shingles binary")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The pairs of nodes (``a``, ``b``) whose shingle sets are similar enough, compared in full."""
     pairs = cut_lineage(pairs)
-    sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, nodes)
+    # Both sides read the sets, so they are stored.
+    sets = cut_lineage(_shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")), docs, nodes))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -131,6 +131,13 @@ def test_similar_groups_compared_in_blocks_equal_brute_force(spark, monkeypatch)
     assert found == brute_groups(rows, 75)
 
 
+def test_only_shingle_sets_that_are_read_twice_are_stored(docs, monkeypatch):
+    stored, cut = [], jaccard.cut_lineage
+    monkeypatch.setattr(jaccard, "cut_lineage", lambda df: stored.append(df.columns) or cut(df))
+    jaccard.similar_groups(docs)
+    assert stored.count(["node", "shingles"]) == 1
+
+
 def test_similar_texts_are_found_beside_a_related_one(spark):
     """Two similar texts whose first common neighbour is a third that only shares a passage."""
     rows = []
