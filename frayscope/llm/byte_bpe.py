@@ -1,11 +1,12 @@
 """Byte-level BPE by replaying merges over the distinct pieces of many texts.
 
 Texts are cut into pieces by the split pattern. The distinct new pieces of a
-batch form one small corpus: an inverted index from merged token to the
-positions where its pair stands gives the lowest rank, which is applied at all
-of its positions, touching only the two neighbouring pairs of each. Encoded
-pieces are remembered by the worker, so a piece is merged once and not once a
-text.
+batch form one small corpus, and merges are replayed over all of it at once. Short
+pieces are rows of a table; each step applies the lowest merge of every row, which
+makes it one token shorter. Long pieces share an inverted index from merged token
+to the positions where its pair stands; the lowest rank is applied at all of its
+positions, touching only the two neighbouring pairs of each. Encoded pieces are
+remembered by the worker, so a piece is merged once and not once a text.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ from frayscope.llm.token_columns import ID, with_token_ids
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Encoded pieces that a worker remembers before it starts afresh.
 REMEMBERED = 500_000
+#: Bytes of the longest piece that is merged as a row of a table.
+SHORT = 48
+#: Rank of a pair that makes no token.
+NO_RANK = np.iinfo(np.int64).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -101,11 +106,70 @@ def replay_merges(pieces: list[bytes], pair_ranks: PairRanks) -> list[list[int]]
     return out
 
 
+class PairTable:
+    """The ranks of all pairs that make a token, as sorted arrays."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = {}
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                a, b = ranks.get(token[:k]), ranks.get(token[k:])
+                if a is not None and b is not None:
+                    pairs[(a << 32) + b] = rank
+        # The last entry is greater than any pair.
+        self.pairs = np.array([*sorted(pairs), NO_RANK], np.int64)
+        self.ranks = np.array([*(pairs[p] for p in self.pairs[:-1].tolist()), NO_RANK], np.int64)
+        self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = (left << 32) + right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.ranks[at], NO_RANK)
+
+
+def merge_rows(pieces: list[bytes], table: PairTable) -> list[bytes]:
+    """Packed token ids of each non-empty piece, by one merge a step in all pieces with as many tokens."""
+    out = [b""] * len(pieces)
+    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    longest = int(lengths.max(initial=0))
+    places, symbols, pending = np.zeros(0, np.int64), np.zeros((0, longest), np.int64), np.zeros((0, longest), np.int64)
+    for width in range(longest, 0, -1):
+        # Pieces of this length join those that merges have made as short.
+        fresh = np.flatnonzero(lengths == width)
+        if len(fresh):
+            letters = table.single[np.frombuffer(b"".join([pieces[k] for k in fresh.tolist()]), np.uint8)].reshape(-1, width)
+            # The last token of a row makes no pair.
+            ranks = np.full(letters.shape, NO_RANK)
+            ranks[:, :-1] = table.look_up(letters[:, :-1], letters[:, 1:])
+            places, symbols, pending = np.append(places, fresh), np.concatenate([symbols, letters]), np.concatenate([pending, ranks])
+        at = pending.argmin(1)
+        lowest = pending[np.arange(len(at)), at]
+        more = lowest < NO_RANK
+        packed, size = symbols[~more].astype(ID).tobytes(), width * ID.itemsize
+        for k, place in enumerate(places[~more].tolist()):
+            out[place] = packed[k * size : (k + 1) * size]
+        if width == 1:
+            break
+        places, at, lowest = places[more], at[more], lowest[more]
+        rows, kept = np.arange(len(at)), np.ones((len(at), width), bool)
+        kept[rows, at + 1] = False
+        symbols, pending = symbols[more][kept].reshape(-1, width - 1), pending[more]
+        symbols[rows, at] = lowest
+        # The pair after the merged one takes its place.
+        pending = pending[kept].reshape(-1, width - 1)
+        pending[rows, at] = NO_RANK
+        for first in (at - 1, at):
+            changed = np.flatnonzero((first >= 0) & (first < width - 2))
+            k = first[changed]
+            pending[changed, k] = table.look_up(symbols[changed, k], symbols[changed, k + 1])
+    return out
+
+
 class ByteBpe:
     """Encoder and decoder for one rank table."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pair_ranks = PairRanks(ranks)
+        self.pair_ranks, self.table = PairRanks(ranks), PairTable(ranks)
         self.pattern, self.known = regex.compile(pattern), {}
 
     def pack(self, texts: list[str | None]) -> list[bytes]:
@@ -116,8 +180,13 @@ class ByteBpe:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
                 new = list({piece for pieces in cut for piece in pieces})
-            ids = replay_merges([p.encode("utf-8", "replace") for p in new], self.pair_ranks)
-            self.known.update((piece, np.array(i, ID).tobytes()) for piece, i in zip(new, ids, strict=True))
+            spelled = [p.encode("utf-8", "replace") for p in new]
+            short = [k for k, piece in enumerate(spelled) if len(piece) <= SHORT]
+            long = [k for k, piece in enumerate(spelled) if len(piece) > SHORT]
+            self.known.update(zip([new[k] for k in short], merge_rows([spelled[k] for k in short], self.table), strict=True))
+            if long:
+                ids = replay_merges([spelled[k] for k in long], self.pair_ranks)
+                self.known.update((new[k], np.array(i, ID).tobytes()) for k, i in zip(long, ids, strict=True))
         return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
 
     def encode(self, texts: Iterable[str | None]) -> list[list[int]]:

@@ -67,6 +67,18 @@ def test_merge_replay_equals_the_public_encoder(ranks):
     assert [bpe.decode(i).decode() for i in ids] == texts
 
 
+def test_short_pieces_are_merged_together_whatever_their_number(ranks, monkeypatch):
+    rng = random.Random(2)
+    pieces = list({bytes(rng.choices(b" aeinrstth", k=rng.randint(1, byte_bpe.SHORT))) for _ in range(3000)})
+    expected = byte_bpe.replay_merges(pieces, byte_bpe.PairRanks(ranks))
+    table, calls, look_up = byte_bpe.PairTable(ranks), [], byte_bpe.PairTable.look_up
+    monkeypatch.setattr(byte_bpe.PairTable, "look_up", lambda *args: calls.append(1) or look_up(*args))
+    packed = byte_bpe.merge_rows(pieces, table)
+    assert [np.frombuffer(ids, byte_bpe.ID).tolist() for ids in packed] == expected
+    assert len(calls) <= 3 * byte_bpe.SHORT
+    assert byte_bpe.merge_rows([], table) == []
+
+
 def test_token_ids_decode_to_the_documents(docs, rows, empty, ranks):
     encoded = byte_bpe.encode_documents(docs, ranks)
     assert encoded.columns == ["doc_id", "lang", "shard", "token_ids"]
