@@ -83,13 +83,15 @@ class Credits:
         tables = [np.zeros((size + 1, EXPERTS), np.float32) for _ in range(3)]
         return Credits(*tables, np.zeros(size + 1, np.float32), np.zeros(size + 1, np.float32), np.zeros((2, CONTEXT)))
 
-    def rows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens with any credit, and all that each has; -1 stands for the distances."""
-        seen = np.flatnonzero((self.given.sum(1) > 0) | (self.own.sum(1) > 0))
-        found = np.column_stack([self.given[seen], self.own[seen], self.heard[seen], self.listened[seen], self.offered[seen]])
-        distance = np.zeros((1, found.shape[1]), np.float32)
+    def rows(self, count: int = 4096) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Tokens with any credit, ``count`` at a time, and all that each has; -1 stands for the distances."""
+        distance = np.zeros((1, 3 * EXPERTS + 2), np.float32)
         distance[0, : 2 * CONTEXT] = self.distance.ravel()
-        return np.append(-1, seen), np.concatenate([distance, found])
+        yield np.array([-1]), distance
+        with_credit = np.flatnonzero((self.given.sum(1) > 0) | (self.own.sum(1) > 0))
+        for k in range(0, len(with_credit), count):
+            seen = with_credit[k : k + count]
+            yield seen, np.column_stack([self.given[seen], self.own[seen], self.heard[seen], self.listened[seen], self.offered[seen]])
 
     @staticmethod
     def of_rows(size: int, tokens: np.ndarray, found: np.ndarray) -> Credits:

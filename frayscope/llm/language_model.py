@@ -25,6 +25,8 @@ from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -50,6 +52,10 @@ KEPT_WORDS = 400_000
 END_OF_TEXT = " end"
 #: Seed of Spark's xxhash64.
 SPARK_SEED = 42
+#: Columns of ``Scorer.score``.
+SCORES = pa.schema({
+    "n_tokens": pa.int64(), "n_common": pa.int64(), "common_score": pa.float64(), "score": pa.float64(), "rare": pa.list_(pa.int64()), "gains": pa.list_(pa.float64())
+})
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -202,10 +208,17 @@ def _draw(name: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit(name)), F.lit(1 << 30)) / F.lit(float(1 << 30))
 
 
-def _batches(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    """Rows whose texts have about ``CHUNK`` characters together."""
-    sizes = batch["text"].str.len().fillna(0).to_numpy()
-    return (rows for _, rows in batch.groupby(np.cumsum(sizes) // CHUNK))
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[list[bytes]]]]:
+    """Rows whose texts have about ``CHUNK`` characters together, and the words of each.
+
+    Only these texts become Python objects, whatever the size of a batch.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.utf8_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHUNK, prepend=-1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            rows = batch.slice(start, stop - start)
+            yield rows, (_words(text.as_py()) for text in rows.column("text"))
 
 
 def fit_scorer(docs: DataFrame, counts: DataFrame, ranks: dict[bytes, int], tokens: int) -> Scorer:
@@ -232,19 +245,20 @@ def fit_scorer(docs: DataFrame, counts: DataFrame, ranks: dict[bytes, int], toke
 def learn_from_all(docs: DataFrame, scorer: Scorer, tokens: int) -> None:
     """Estimate the attention model from all documents, each partition on its own, and add up."""
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast(scorer)
+    # Word counts play no part here.
+    shared = context.broadcast(Scorer(scorer.ranks, scorer.model, np.zeros(0, np.int64), np.zeros((0, 1)), np.zeros(1)))
     size = len(scorer.begins)
 
-    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, credits = shared.value, attention.Credits.none(size)
-        for batch in batches:
-            for rows in _batches(batch):
-                own.make_room()
-                inputs, targets, stops, _ = own.layout(*own.sequence(map(_words, rows["text"])))
-                own.model.credit(inputs, targets, attention.windows(stops), credits)
-        seen, found = credits.rows()
-        for k in range(0, len(seen), 4096):
-            yield pd.DataFrame({"token": seen[k : k + 4096], "credits": [row.tobytes() for row in found[k : k + 4096]]})
+        own.prepare()
+        for _, texts in _chunks(batches):
+            # Spelled afresh, since the credits need the memory that remembered words would take.
+            spelled = [np.append(own.spell(words), np.int32(attention.END)) for words in texts]
+            targets, stops = np.concatenate(spelled), np.cumsum([len(ids) for ids in spelled])
+            own.model.credit(np.append(np.int32(attention.END), targets[:-1]), targets, attention.windows(stops), credits)
+        for seen, found in credits.rows():
+            yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array([row.tobytes() for row in found], pa.binary())], ["token", "credits"])
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         found = np.frombuffer(b"".join(rows["credits"]), np.float32).reshape(len(rows), -1)
@@ -253,7 +267,7 @@ def learn_from_all(docs: DataFrame, scorer: Scorer, tokens: int) -> None:
 
     schema = "token int, credits binary"
     tasks = max(2 * context.defaultParallelism, tokens // LEARNED_WORDS)
-    parts = docs.select("text").coalesce(tasks).mapInPandas(learn, schema)
+    parts = docs.select("text").coalesce(tasks).mapInArrow(learn, schema)
     summed = parts.groupBy(F.pmod("token", F.lit(TOKEN_GROUPS))).applyInPandas(add, schema).toArrow()
     if summed.num_rows:
         found = np.frombuffer(b"".join(summed["credits"].to_pylist()), np.float32).reshape(summed.num_rows, -1)
@@ -278,14 +292,13 @@ def score_documents(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     tokens, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shared = docs.sparkSession.sparkContext.broadcast(fit_scorer(learned, counts, ranks, tokens))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = shared.value
-        for batch in batches:
-            for rows in _batches(batch):
-                yield scorer.score([_words(t) for t in rows["text"]]).assign(doc_id=rows["doc_id"].to_numpy())
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in _chunks(batches):
+            found = pa.RecordBatch.from_pandas(shared.value.score(list(texts)), SCORES, preserve_index=False)
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), *found.columns], ["doc_id", *SCORES.names])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInPandas(
+    scored = docs.select("doc_id", "text").mapInArrow(
         score, f"doc_id {id_type}, n_tokens long, n_common long, common_score double, score double, rare array<long>, gains array<double>"
     )
     scored = cut_lineage(scored).withColumn("row", F.monotonically_increasing_id())

@@ -13,6 +13,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from frayscope.llm import attention, byte_bpe, chat_format, decontamination, jaccard, language_model, line_dedup, page_text, quality, secret_scan, sharding
@@ -403,6 +404,24 @@ def test_attention_probabilities_add_up_and_see_no_later_token():
     assert np.allclose(model.log_probabilities(inputs, tokens, ends)[:31], model.log_probabilities(later, tokens, ends)[:31])
 
 
+def test_learning_holds_few_texts_and_credits_at_once(monkeypatch):
+    monkeypatch.setattr(language_model, "CHUNK", 100)
+    texts = [None, "", "A b\tc", *["some words " * 4] * 50, "long " * 100, "end"]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})
+    chunks = [(rows.num_rows, list(found)) for rows, found in language_model._chunks(iter([batch, batch.slice(0, 0)]))]
+    assert [found for _, part in chunks for found in part] == [words(t) for t in texts]
+    assert max(n for n, _ in chunks) <= 5
+
+    credits = attention.Credits.none(30)
+    for k, table in enumerate(vars(credits).values()):
+        table[:-1] = np.random.default_rng(k).random(table[:-1].shape)
+    credits.distance[:] = 3
+    parts = list(credits.rows(count=7))
+    assert max(len(tokens) for tokens, _ in parts) == 7
+    again = attention.Credits.of_rows(30, *map(np.concatenate, zip(*parts)))
+    assert all(np.array_equal(a, b) for a, b in zip(vars(credits).values(), vars(again).values(), strict=True))
+
+
 def test_language_model_learns_from_every_document(spark, ranks, monkeypatch):
     texts = [f"word{k} and other{k % 7} words" for k in range(300)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
